@@ -1,0 +1,2 @@
+WITH {ad_log}, {app_dict}, {ad_row_tags}
+SELECT DISTINCT sessionid, unnest(slot_tags) AS tag FROM row_tags
