@@ -29,8 +29,10 @@ PLAN_MODULES = (
 def _is_job(fn) -> bool:
     if not inspect.isfunction(fn) or fn.__name__.startswith("_"):
         return False
-    params = list(inspect.signature(fn).parameters)
-    return params[:2] == ["spark", "folder"] and len(params) == 2
+    params = list(inspect.signature(fn).parameters.values())
+    names = [p.name for p in params]
+    return names[:2] == ["spark", "folder"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:])
 
 
 def jobs() -> dict[str, Callable]:

@@ -1,0 +1,2 @@
+WITH {watch_scores}, {quartile_ratings}
+SELECT did, video_id, x, day, rating FROM rated
