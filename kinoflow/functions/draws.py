@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def beta_draw(key: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
     """One Beta(a, b) draw per row from a generator seeded by the row's 64-bit key,
     so the same key always gives the same draw on any executor."""
