@@ -1,6 +1,6 @@
 """Reference SQL of the jobs, as plain DuckDB-compatible SQL over tables named
 like the raw inputs.  Each ``<job>.sql`` states what the job of that name
-returns; shared definitions live in ``_<fragment>.sql`` and are spliced in
+returns and sits beside the job's module; shared definitions live in ``_<fragment>.sql`` and are spliced in
 where a statement writes ``{fragment}``.  The test suite runs both and
 compares the rows.
 """
