@@ -20,6 +20,8 @@ PLAN_MODULES = (
     "kinoflow.plans.history",
     "kinoflow.plans.catalog",
     "kinoflow.plans.embeddings",
+    "kinoflow.plans.rules",
+    "kinoflow.plans.graph",
     "kinoflow.plans.models",
     "kinoflow.plans.documents",
     "kinoflow.plans.streams",
