@@ -22,6 +22,7 @@ PLAN_MODULES = (
     "kinoflow.plans.embeddings",
     "kinoflow.plans.rules",
     "kinoflow.plans.graph",
+    "kinoflow.plans.factorization",
     "kinoflow.plans.models",
     "kinoflow.plans.documents",
     "kinoflow.plans.streams",
