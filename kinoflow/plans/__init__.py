@@ -26,6 +26,7 @@ PLAN_MODULES = (
     "kinoflow.plans.models",
     "kinoflow.plans.documents",
     "kinoflow.plans.streams",
+    "kinoflow.plans.exports",
 )
 
 
