@@ -8,11 +8,14 @@ row per distinct pair per task, not one row per co-occurrence.
 
 Skew: a group holding a large share of all rows would land in one join task
 and make it do ``n^2`` work.  Groups with more than ``hot_threshold`` members
-are split: each member is given a block ``hash(member) % blocks`` and the
-group's join is re-keyed on (group, left block, right block), so its pairs
-are spread over ``blocks^2`` tasks, each pair still produced exactly once.
-The set of hot groups is small by construction (at most rows / threshold
-entries).  AQE's skew-join splitting covers the remaining moderate skew.
+(default ``HOT_GROUP_MEMBERS``) are split: a group of ``n`` members gets
+``ceil(n / hot_threshold)`` blocks, each member the block
+``hash(member) % blocks``, and the group's join is re-keyed on (group, left
+block, right block).  Each pair is still produced exactly once, and no task
+joins more than ``hot_threshold`` members with ``hot_threshold`` others.
+Finding the hot groups costs one count per group (combined map-side); the
+table of hot groups has at most rows / threshold entries.  AQE's skew-join
+splitting covers the remaining moderate skew.
 """
 
 from __future__ import annotations
@@ -29,35 +32,41 @@ def _sides(df: DataFrame, group: str, member: str, values: list[str]):
     return left, right
 
 
+HOT_GROUP_MEMBERS = 2000
+
+
 def co_pairs(df: DataFrame, group: str, member: str, values: list[str] | None = None,
-             hot_threshold: int | None = None, blocks: int = 8) -> DataFrame:
+             hot_threshold: int | None = None) -> DataFrame:
     """All pairs ``a < b`` of members sharing a group, with both sides' values.
 
     ``df`` must hold each (group, member) at most once.  Output columns:
-    ``_g, a, b, a_<v>..., b_<v>...``.
+    ``_g, a, b, a_<v>..., b_<v>...``.  ``hot_threshold`` None means
+    ``HOT_GROUP_MEMBERS``; 0 turns the splitting of hot groups off.
     """
     values = list(values or [])
-    if not hot_threshold:
+    threshold = HOT_GROUP_MEMBERS if hot_threshold is None else hot_threshold
+    if threshold <= 0:
         left, right = _sides(df, group, member, values)
         return (left.join(right, "_g").filter(F.col("a") < F.col("b"))
                 .select("_g", "a", "b", *[f"a_{v}" for v in values],
                         *[f"b_{v}" for v in values]))
 
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    hot_groups = sizes.filter(F.col("_n") > hot_threshold).select(
-        F.col(group), F.lit(True).alias("_hot"))
+    hot_groups = sizes.filter(F.col("_n") > threshold).select(
+        F.col(group), F.ceil(F.col("_n") / threshold).cast("int").alias("_blocks"))
     tagged = df.join(hot_groups, group, "left")
-    cold = tagged.filter(F.col("_hot").isNull()).drop("_hot")
-    hot = tagged.filter(F.col("_hot")).drop("_hot")
-
-    cold_pairs = co_pairs(cold, group, member, values)
-
-    left, right = _sides(hot, group, member, values)
-    block_ids = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = (left.withColumn("_lb", F.pmod(F.xxhash64("a"), F.lit(blocks)))
-            .withColumn("_rb", F.explode(block_ids)))
-    right = (right.withColumn("_rb", F.pmod(F.xxhash64("b"), F.lit(blocks)))
-             .withColumn("_lb", F.explode(block_ids)))
+    cold = tagged.filter(F.col("_blocks").isNull()).drop("_blocks")
+    hot = tagged.filter(F.col("_blocks").isNotNull())
+
+    cold_pairs = co_pairs(cold, group, member, values, hot_threshold=0)
+
+    left, right = _sides(hot, group, member, values + ["_blocks"])
+    others = F.explode(F.sequence(F.lit(0), F.col("a__blocks") - 1))
+    left = left.select("*", F.pmod(F.xxhash64("a"), F.col("a__blocks")).cast("int").alias("_lb"),
+                       others.alias("_rb"))
+    others = F.explode(F.sequence(F.lit(0), F.col("b__blocks") - 1))
+    right = right.select("*", F.pmod(F.xxhash64("b"), F.col("b__blocks")).cast("int").alias("_rb"),
+                         others.alias("_lb"))
     hot_pairs = (left.join(right, ["_g", "_lb", "_rb"]).filter(F.col("a") < F.col("b"))
                  .select("_g", "a", "b", *[f"a_{v}" for v in values],
                          *[f"b_{v}" for v in values]))
@@ -65,11 +74,11 @@ def co_pairs(df: DataFrame, group: str, member: str, values: list[str] | None =
 
 
 def pair_statistics(df: DataFrame, group: str, member: str, value: str | None = None,
-                    hot_threshold: int | None = None, blocks: int = 8) -> DataFrame:
+                    hot_threshold: int | None = None) -> DataFrame:
     """Per unordered pair ``a < b`` over the groups they share: ``n`` and, when
     ``value`` is given, ``sx, sy, sxy, sxx, syy`` (x the value of ``a``, y of ``b``)."""
     values = [value] if value else []
-    pairs = co_pairs(df, group, member, values, hot_threshold, blocks)
+    pairs = co_pairs(df, group, member, values, hot_threshold)
     aggs = [F.count(F.lit(1)).alias("n")]
     if value:
         x, y = F.col(f"a_{value}"), F.col(f"b_{value}")

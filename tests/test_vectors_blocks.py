@@ -88,7 +88,8 @@ def test_hot_group_split_gives_the_same_pairs(spark):
     # one group holds most members, as a hot key would
     rows = [("hot", i) for i in range(40)] + [("g1", 1), ("g1", 2), ("g2", 3)]
     df = spark.createDataFrame(rows, "g string, m int")
-    plain = sorted(tuple(r) for r in co_pairs(df, "g", "m").select("_g", "a", "b").collect())
-    split = sorted(tuple(r) for r in co_pairs(df, "g", "m", hot_threshold=10, blocks=3)
+    plain = sorted(tuple(r) for r in co_pairs(df, "g", "m", hot_threshold=0)
+                   .select("_g", "a", "b").collect())
+    split = sorted(tuple(r) for r in co_pairs(df, "g", "m", hot_threshold=10)
                    .select("_g", "a", "b").collect())
     assert plain == split and len(plain) == 40 * 39 // 2 + 1
