@@ -55,7 +55,9 @@ def precision_recall_at_k(recs: DataFrame, test: DataFrame, k: int = 5, user: st
     relevant when rated at least the user's mean plus one (population) standard
     deviation of their test ratings."""
     stats = test.groupBy(user).agg(F.avg(value).alias("_m"), F.stddev_pop(value).alias("_sd"))
-    relevant = (test.join(stats, user).filter(F.col(value) >= F.col("_m") + F.col("_sd"))
+    # the threshold is rounded to 9 decimals so that a rating equal to it in exact
+    # arithmetic counts whatever the summation order of the mean and deviation
+    relevant = (test.join(stats, user).filter(F.col(value) >= F.round(F.col("_m") + F.col("_sd"), 9))
                 .select(user, item))
     n_rel = relevant.groupBy(user).agg(F.count(F.lit(1)).alias("_n_rel"))
     top = recs.filter(F.col("rank") <= k).select(user, item)

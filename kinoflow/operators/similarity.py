@@ -145,5 +145,7 @@ def user_pearson_neighbours(ratings: DataFrame, k: int = 100, min_common: int =
     rho, root_x, root_y = pearson_expr()
     sims = (stats.filter((F.col("n") >= min_common) & (root_x > ZERO_ROOT) & (root_y > ZERO_ROOT))
             .select("user_id", "neighbour_id", rho.alias("sim"))
-            .filter(F.col("sim") > 0))
-    return top_k_per_group(sims, ["user_id"], [F.col("sim").desc(), "neighbour_id"], k)
+            .filter(F.round("sim", 9) > 0))
+    # correlations that are equal (or 0) in exact arithmetic stay equal: compare
+    # them rounded to 9 decimals, whatever order the sums were taken in
+    return top_k_per_group(sims, ["user_id"], [F.round("sim", 9).desc(), "neighbour_id"], k)
