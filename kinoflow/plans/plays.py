@@ -330,17 +330,24 @@ def bandit_ucb(spark: SparkSession, folder: str) -> DataFrame:
     return ucb_rank(arm_counts(_valid(spark, folder)))
 
 
+def arm_draw(seed, prior=(1.0, 1.0)) -> Column:
+    """Beta(clicks + a, non_clicks + b) draw of an arm from a generator seeded
+    by (seed, category, arm); ``seed`` is a number or a column."""
+    a0, b0 = prior
+    seed_col = seed if isinstance(seed, Column) else F.lit(seed)
+    key = F.xxhash64(seed_col, F.coalesce(F.col("category"), F.lit("\u0000null")),
+                     F.coalesce(F.col("video_source"), F.lit("\u0000null")))
+    return beta_draw(key, F.col("clicks") + a0, F.col("non_clicks") + b0)
+
+
 def thompson_rank(counts: DataFrame, seed: int = 0, prior=(1.0, 1.0)) -> DataFrame:
-    """One Beta(clicks + a, non_clicks + b) draw per arm from a generator seeded
-    by (seed, group, arm), then arms ranked per group by draw.
+    """One Beta draw per arm (see ``arm_draw``), then arms ranked per group by
+    draw, ties to the smaller arm.
 
     The draw runs in an Arrow-batched pandas UDF (NumPy has the Beta sampler);
     the counting and ranking stay native.
     """
-    a0, b0 = prior
-    key = F.xxhash64(F.lit(seed), F.coalesce(F.col("category"), F.lit("\u0000null")),
-                     F.coalesce(F.col("video_source"), F.lit("\u0000null")))
-    drawn = counts.withColumn("draw", beta_draw(key, F.col("clicks") + a0, F.col("non_clicks") + b0))
+    drawn = counts.withColumn("draw", arm_draw(seed, prior))
     ranked = row_number_per_group(drawn, ["category"], [F.col("draw").desc(), "video_source"])
     return ranked.select("category", "video_source", "clicks", "non_clicks", "draw", "rank")
 
