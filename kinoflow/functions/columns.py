@@ -83,3 +83,40 @@ def java_abs_mod(h: Column, n: int) -> Column:
     abs32 = F.when(h_long == -2147483648, h_long).otherwise(F.abs(h_long))
     # remainder keeps the sign of the dividend, like the JVM's %
     return (abs32 - (abs32 / n).cast("long") * n).cast("int")
+
+
+def recode(c: str | Column, mapping: dict, default=None, keep_other: bool = False) -> Column:
+    """Map codes to names: ``mapping`` value for a listed code, else the
+    original value (``keep_other``) or ``default``."""
+    c = col_(c)
+    expr = None
+    for code, name in mapping.items():
+        expr = (F.when(c == F.lit(code), F.lit(name)) if expr is None
+                else expr.when(c == F.lit(code), F.lit(name)))
+    other = c if keep_other else F.lit(default)
+    return other if expr is None else expr.otherwise(other)
+
+
+def shrink_gap(x: str | Column, n: int) -> Column:
+    """``x <- 10 * sqrt(x)`` applied ``n`` times (identity when n < 1), in
+    closed form ``100 * (x / 100) ^ (2 ^ -n)``."""
+    x = col_(x)
+    if n < 1:
+        return x
+    return F.lit(100.0) * F.pow(x / F.lit(100.0), F.lit(2.0 ** -n))
+
+
+def geomean(c: str | Column) -> Column:
+    """Geometric mean as an aggregate, computed in log space: 0 when any value
+    is 0, null when any is negative (or there are no values)."""
+    c = col_(c).cast("double")
+    has_neg = F.max((c < 0).cast("int")) == 1
+    has_zero = F.max((c == 0).cast("int")) == 1
+    return (F.when(has_neg, F.lit(None).cast("double")).when(has_zero, F.lit(0.0))
+            .otherwise(F.exp(F.avg(F.log(F.when(c > 0, c))))))
+
+
+def zero_pad(c: str | Column, width: int) -> Column:
+    """Left-pad with zeros to ``width`` without cutting longer text."""
+    c = col_(c).cast("string")
+    return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, "0"))

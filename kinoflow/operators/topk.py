@@ -73,3 +73,14 @@ def rank_by_count(df: DataFrame, count_col: str, rank_col: str = "global_rank")
         (F.sum("_rows").over(Window.orderBy(F.col(count_col).desc())) - F.col("_rows") + 1)
         .cast("int"))
     return df.join(F.broadcast(hist.select(count_col, rank_col)), count_col)
+
+
+def dedup(df: DataFrame, keys: list[str], order_by: list | None = None) -> DataFrame:
+    """One row per key: the first by ``order_by`` (ties are then broken by all
+    remaining columns, so the choice is deterministic); without an order,
+    any one row (``dropDuplicates``, which combines map-side)."""
+    if not order_by:
+        return df.dropDuplicates(keys)
+    rest = [F.col(c) for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*_order(order_by), *rest)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -200,3 +200,31 @@ def cosine_all_pairs(df: DataFrame, id_col: str, vec_col: str,
 
     grouped = _block_pairs(df, id_col, vec_col, block_size, upper_only=True)
     return grouped.applyInPandas(block_pairs, schema)
+
+
+def pair_metrics(x: str, y: str):
+    """Dot product, the two L2 norms, squared distance and cosine (0 when a
+    vector is all zeros, clamped to [-1, 1]) of two equally long array columns,
+    as a struct."""
+    dot = F.aggregate(F.zip_with(F.col(x), F.col(y), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+    nx = F.sqrt(F.aggregate(F.transform(F.col(x), lambda a: a * a), F.lit(0.0), lambda s, v: s + v))
+    ny = F.sqrt(F.aggregate(F.transform(F.col(y), lambda a: a * a), F.lit(0.0), lambda s, v: s + v))
+    sq = F.aggregate(F.zip_with(F.col(x), F.col(y), lambda a, b: (a - b) * (a - b)), F.lit(0.0),
+                     lambda s, v: s + v)
+    cos = F.when((nx == 0) | (ny == 0), F.lit(0.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot / (nx * ny))))
+    return F.struct(dot.alias("dot"), nx.alias("norm_x"), ny.alias("norm_y"),
+                    sq.alias("sq_distance"), cos.alias("cosine"))
+
+
+def to_sparse(col: str):
+    """Dense array -> sparse map position -> value of its non-zero entries."""
+    entries = F.filter(F.transform(F.col(col), lambda v, i: F.struct(i.alias("k"), v.alias("v"))),
+                       lambda e: e["v"] != 0)
+    return F.map_from_entries(entries)
+
+
+def to_dense(col: str, size: int):
+    """Sparse map position -> value back to a dense array of ``size`` (zeros elsewhere)."""
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                       lambda i: F.coalesce(F.col(col)[i], F.lit(0.0)))
