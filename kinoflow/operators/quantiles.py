@@ -20,13 +20,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinoflow.session import ensure_checkpoint_dir
+
 
 def rank_values(df: DataFrame, col: str, ranks: list[int], buckets: int = 2048) -> dict[int, float]:
     """Values at the given 1-based ranks of ``col`` sorted ascending (nulls skipped)."""
     values = df.select(F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
     if not ranks:
         return {}
-    hist = values.groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
+    # the histogram of distinct values is read by three passes: materialise it once
+    ensure_checkpoint_dir(df.sparkSession)
+    hist = values.groupBy("_x").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(v for v in hist.approxQuantile("_x", probs, 1.0 / (4 * buckets))
                       if v is not None and math.isfinite(v)))

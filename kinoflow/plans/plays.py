@@ -12,6 +12,7 @@ from kinoflow.functions.columns import full_timestamp, java_abs_mod, java_string
 from kinoflow.functions.draws import beta_draw
 from kinoflow.operators.quantiles import exact_quantiles
 from kinoflow.operators.topk import dense_index, rank_by_count, row_number_per_group, top_k_per_group
+from kinoflow.session import ensure_checkpoint_dir
 from kinoflow.sources import playlog as P
 from kinoflow.sources.tables import read_table
 
@@ -212,7 +213,13 @@ def watch_scores(plays: DataFrame) -> DataFrame:
 
 
 def quartile_ratings(scores: DataFrame) -> DataFrame:
-    """1..5 ratings linear inside the global quartile bands of ``x``."""
+    """1..5 ratings linear inside the global quartile bands of ``x``.
+
+    The scores are read by several passes (count, range histogram, exact
+    ranks, the rating itself), so they are materialised once in the
+    session's checkpoint folder first."""
+    ensure_checkpoint_dir(scores.sparkSession)
+    scores = scores.checkpoint(eager=True)
     q = exact_quantiles(scores, "x", [0.25, 0.5, 0.75, 1.0])
     bounds = [0.0, q[0.25], q[0.5], q[0.75], q[1.0]]
     if any(b is None for b in bounds):
