@@ -191,7 +191,7 @@ def decode_example(record: bytes) -> dict[str, tuple[str, list]]:
 
 def read_records(path: str, check: bool = True):
     """Yield the serialized records of one TFRecord file."""
-    with open(path, "rb") as fh:
+    with open(local_path(path), "rb") as fh:
         while True:
             head = fh.read(12)
             if not head:
@@ -242,7 +242,21 @@ def infer_schema(record: bytes) -> StructType:
     return StructType(fields)
 
 
+def local_path(path: str) -> str:
+    """A path for Python file I/O: ``file:`` URIs become plain paths; other
+    schemes are refused, since the files are written by Python workers and
+    must sit on a file system mounted on every executor."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"tfrecord paths must be on a mounted file system, not {path!r}")
+    return path
+
+
 def _files(path: str) -> list[str]:
+    path = local_path(path)
     if os.path.isfile(path):
         return [path]
     return sorted(os.path.join(path, f) for f in os.listdir(path)
@@ -281,7 +295,7 @@ class TFRecordWriter(DataSourceWriter):
     def __init__(self, path: str, schema: StructType, overwrite: bool):
         if overwrite:
             raise ValueError("tfrecord output does not replace existing files; write to a new folder")
-        self.path, self.schema = path, schema
+        self.path, self.schema = local_path(path), schema
 
     def write(self, iterator):
         from pyspark import TaskContext

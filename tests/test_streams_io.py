@@ -82,6 +82,9 @@ def test_tfrecord_write_then_read_is_identity(spark, sf001, scratch):
 def test_jdbc_save_modes(spark):
     recs = spark.createDataFrame([(1, 10, 0.5, 1), (1, 11, 0.25, 2), (2, 10, 0.75, 1)],
                                  "user_id long, movie_id long, score double, rank int")
+    from kinoflow.plans.exports import quiet_embedded_database
+
+    quiet_embedded_database(spark)
     url = "jdbc:derby:memory:kinoflow_modes_test;create=true"
     props = {"driver": EMBEDDED_DRIVER}
     assert export_recs(recs, url, "R1", "overwrite", props).count() == 3
