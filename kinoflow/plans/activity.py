@@ -168,6 +168,7 @@ def clean_actions(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def user_activity_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed site actions of known users, each log id once; unreadable rows go to a quarantine."""
     return clean_actions(read_table(spark, folder, "user_actions"),
                          read_table(spark, folder, "site_users"))
 
@@ -194,4 +195,5 @@ def normalized_action_times(actions: DataFrame) -> DataFrame:
 
 
 def action_time_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Action times in their three text layouts read as timestamps, with day and month keys."""
     return normalized_action_times(read_table(spark, folder, "user_actions"))

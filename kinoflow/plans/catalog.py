@@ -42,6 +42,7 @@ def title_tags(catalog: DataFrame, id_col: str = "media_id") -> DataFrame:
 
 
 def catalog_tag_explode(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per catalog title and distinct trimmed tag."""
     return title_tags(read_table(spark, folder, "media_catalog"))
 
 

@@ -22,6 +22,7 @@ def _regex_literal(sep: str) -> str:
 
 
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every space-separated word over all documents."""
     return word_count(read_table(spark, folder, "documents"), "text")
 
 
@@ -37,4 +38,5 @@ def url_hits(df: DataFrame, url: str = "url") -> DataFrame:
 
 
 def url_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Page hits per site subject (first host label) and page name (text after the last slash)."""
     return url_hits(read_table(spark, folder, "pages"), "url")

@@ -55,6 +55,7 @@ def ingest_movie_ratings(spark: SparkSession, folder: str, output_path: str,
 
 
 def movie_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ratings, one current rating per user and movie, with the movie title."""
     return load_ratings(read_table(spark, folder, "movie_ratings"),
                         read_table(spark, folder, "movies"))
 
@@ -82,6 +83,7 @@ def rating_totals(clean: DataFrame) -> DataFrame:
 
 
 def ratings_modulus_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean ratings labelled train, validation or test by their time modulo 10."""
     return R.split_by_modulus(_clean(spark, folder)).select(
         "user_id", "movie_id", "rating", "ts", "split")
 
@@ -104,11 +106,13 @@ def random_split(df: DataFrame, keys: list[str], weights=(0.8, 0.2), seed: int =
 
 
 def ratings_random_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean ratings split 80/20 at random, reproducibly by seed and (user, movie)."""
     return random_split(_clean(spark, folder), ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "rating", "part")
 
 
 def ratings_ranked_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's rated movies best first, as an array and as movie:rating text."""
     return lists.ranked_list(_clean(spark, folder), "user_id", "movie_id", "rating")
 
 
@@ -134,30 +138,37 @@ def user_genre_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_sim_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine of movie rating vectors (norms over all raters), both directions."""
     return similarity.item_cosine(_clean(spark, folder))
 
 
 def item_sim_adjusted_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine of user-mean-centred ratings over common raters, each pair once."""
     return similarity.item_adjusted_cosine(_clean(spark, folder))
 
 
 def item_sim_improved_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted cosine scaled by common-rater support and popularity; asymmetric."""
     return similarity.item_improved_cosine(_clean(spark, folder))
 
 
 def item_sim_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Common raters over the geometric mean of the two rater counts, both directions."""
     return similarity.item_cooccurrence(_clean(spark, folder))
 
 
 def item_sim_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Jaccard similarity of the two movies' rater sets, both directions."""
     return similarity.item_jaccard(_clean(spark, folder))
 
 
 def item_sim_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation over common raters, shrunk towards a prior for small supports."""
     return similarity.item_pearson(_clean(spark, folder), virtual=10, prior=0)
 
 
 def item_sim_loglikelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's five best neighbours by log-likelihood ratio of co-rating."""
     return similarity.item_loglikelihood(_clean(spark, folder), k=5)
 
 
@@ -199,27 +210,32 @@ def _train_test(spark: SparkSession, folder: str):
 
 
 def item_cf_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out ratings predicted from each user's 50 most similar train-rated movies."""
     train, test = _train_test(spark, folder)
     sims = similarity.item_cosine(train)
     return recommend.item_cf_predict(test, train, sims, k=50)
 
 
 def item_cf_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
+    """MSE, RMSE, MAE and false positives of the item-neighbour rating predictions."""
     return evaluate.rating_error(item_cf_predict(spark, folder))
 
 
 def item_cf_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates from each user's ten best-rated movies, with the seeds that support each one."""
     clean = _clean(spark, folder)
     nbrs = recommend.item_neighbours(similarity.item_cosine(clean), 40, 0.05)
     return recommend.item_cf_explained(clean, nbrs, seeds=10)
 
 
 def user_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's 100 most Pearson-similar users over co-rated movies."""
     return similarity.user_pearson_neighbours(_clean(spark, folder), k=100).select(
         "user_id", "neighbour_id", "sim", "rank")
 
 
 def user_cf_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Unseen movies from the similarity-weighted ratings of each user's nearest users, top 10."""
     clean = _clean(spark, folder)
     nbrs = similarity.user_pearson_neighbours(clean, k=100)
     return recommend.user_cf_recommend(clean, nbrs, n=10)
@@ -234,16 +250,19 @@ def _holdout_recs(spark: SparkSession, folder: str):
 
 
 def eval_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled recall of the top-50 item-CF recommendations on the test ratings."""
     recs, test = _holdout_recs(spark, folder)
     return evaluate.pooled_recall(recs, test)
 
 
 def eval_map_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean average precision at 50 of train-fitted item-CF recommendations on the test ratings."""
     recs, test = _holdout_recs(spark, folder)
     return evaluate.mean_average_precision(recs, test, k=50)
 
 
 def eval_precision_recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-user precision and recall at 5, and F1, of item-CF recommendations."""
     recs, test = _holdout_recs(spark, folder)
     return evaluate.precision_recall_at_k(recs, test, k=5)
 
@@ -267,6 +286,7 @@ def recs_json_lines(recs: DataFrame) -> DataFrame:
 
 
 def recs_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's item-CF recommendation list as one JSON line."""
     return recs_json_lines(item_cf_recommend(spark, folder))
 
 

@@ -82,6 +82,7 @@ def quality_gate(plays: DataFrame, max_drop: float = -0.6, max_bad: float = 0.3)
 
 
 def play_day_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day: rows, bad rows, change on the previous day and whether the day passes."""
     return quality_gate(_plays(spark, folder))
 
 
@@ -103,6 +104,7 @@ def content_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def play_log_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible Bernoulli sample of a tenth of the play-log rows."""
     return content_sample(_plays(spark, folder), 0.1, 7)
 
 
@@ -176,6 +178,7 @@ def tag_leaderboard_of(plays: DataFrame, catalog: DataFrame,
 
 
 def tag_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours watched and play counts per load day, category and catalog tag."""
     return tag_leaderboard_of(P.engaged_plays(_plays(spark, folder)),
                               read_table(spark, folder, "media_catalog"))
 
@@ -197,6 +200,7 @@ def minmax_ratings(valid: DataFrame, min_items: int = 20) -> DataFrame:
 
 
 def rating_minmax(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active device's total watch time per title scaled to a 1-5 rating between its own extremes."""
     return minmax_ratings(_valid(spark, folder))
 
 
@@ -235,6 +239,7 @@ def quartile_ratings(scores: DataFrame) -> DataFrame:
 
 
 def rating_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch time turned into a 1-5 rating, linear inside the global quartile bands."""
     return quartile_ratings(watch_scores(_plays(spark, folder)))
 
 
@@ -248,6 +253,7 @@ def time_decay(ratings: DataFrame, base: float = 0.98) -> DataFrame:
 
 
 def rating_time_decay(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartile ratings decayed by age in days, ranked per device."""
     return time_decay(rating_quartile(spark, folder))
 
 
@@ -296,6 +302,7 @@ def negative_samples(valid: DataFrame, ratio: int = 2, seed: int = 2019,
 
 
 def negative_sampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Watched titles (label 1) paired with randomly drawn unwatched titles (label 0) per device."""
     return negative_samples(_valid(spark, folder))
 
 
@@ -334,6 +341,7 @@ def ucb_rank(counts: DataFrame) -> DataFrame:
 
 
 def bandit_ucb(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry screens ranked per category by an upper confidence bound on the engaged-play rate."""
     return ucb_rank(arm_counts(_valid(spark, folder)))
 
 
@@ -360,5 +368,6 @@ def thompson_rank(counts: DataFrame, seed: int = 0, prior=(1.0, 1.0)) -> DataFra
 
 
 def bandit_thompson(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry screens ranked per category by a Thompson draw on engaged versus short plays."""
     return thompson_rank(arm_counts(_valid(spark, folder)), seed=0)
 

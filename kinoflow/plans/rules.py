@@ -39,6 +39,7 @@ def _baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """One basket of distinct film titles per device for one load day."""
     return _baskets(spark, folder)
 
 
@@ -58,6 +59,7 @@ def itemsets(basket_df: DataFrame, min_support: float = 0.001) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every set of titles watched together in at least 0.1% of the baskets."""
     return itemsets(_baskets(spark, folder))
 
 
@@ -80,6 +82,7 @@ def rules(basket_df: DataFrame, min_support: float = 0.001,
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Single-consequent association rules between titles with confidence, support and lift."""
     return rules(_baskets(spark, folder))
 
 
@@ -93,4 +96,5 @@ def suggest(basket_df: DataFrame, min_support: float = 0.001,
 
 
 def rules_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """For each basket, the consequents of all matching rules it does not already hold."""
     return suggest(_baskets(spark, folder))
