@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from kinoflow.operators import evaluate, lists, recommend, similarity
 from kinoflow.operators.topk import top_k_per_group
+from kinoflow.session import ensure_checkpoint_dir
 from kinoflow.sources import ratings as R
 from kinoflow.sources.tables import read_table
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return R.clean_ratings(read_table(spark, folder, "movie_ratings"))
+    """Clean ratings, materialised once: the similarity and recommendation
+    plans read them in several branches (pairs, norms, seen items), and
+    without this each branch would repeat the de-duplicating shuffle."""
+    ensure_checkpoint_dir(spark)
+    return R.clean_ratings(read_table(spark, folder, "movie_ratings")).checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- ingest
