@@ -14,9 +14,10 @@ the same name; all other columns pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinoflow.llm.numbering import number_in_groups
 from kinoflow.llm.text import text_or_empty
 from kinoflow.sources.tables import read_table
 
@@ -54,20 +55,9 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
 
 
 def number_slots(df: DataFrame, key: str = "doc_id", parts: int = SLOT_PARTS) -> DataFrame:
-    """Add ``slot``: each shard's rows numbered from 0 without gaps.
-
-    Rows are numbered inside ``parts`` hashed parts of each shard; a table of
-    part sizes, at most shards x parts rows, gives each part its first slot.
-    Rows that share a key are numbered in any order."""
-    part, first, size = "__part", "__first", "__size"
-    dealt = df.withColumn(part, F.pmod(F.xxhash64(F.col(key), F.lit(part)), F.lit(parts)))
-    sizes = dealt.groupBy("shard", part).agg(F.count(F.lit(1)).alias(size))
-    before = Window.partitionBy("shard").orderBy(part)
-    starts = sizes.select("shard", part, (F.sum(size).over(before) - F.col(size)).alias(first))
-    inside = F.row_number().over(Window.partitionBy("shard", part).orderBy(key))
-    return (dealt.withColumn("slot", inside.cast("long") - 1)
-            .join(F.broadcast(starts), ["shard", part])
-            .withColumn("slot", F.col("slot") + F.col(first)).drop(part, first))
+    """Add ``slot``: each shard's rows numbered from 0 without gaps.  Rows that
+    share a key are numbered in any order."""
+    return number_in_groups(df, "shard", key, "slot", parts)
 
 
 def write_shards(df: DataFrame, path: str) -> None:
