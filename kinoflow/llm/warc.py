@@ -53,13 +53,14 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """Write one record per page into the new folder ``path``."""
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), text_or_empty(page).alias("page"))
     rows = rows.withColumn("digest", base32_sha1(F.encode("page", "UTF-8")))
-    # pages without a copy need no lookup, so only repeated digests are joined
-    copied = (rows.groupBy("digest").agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select("digest", "original", F.explode(
-                  F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long"))).alias("part")))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS))).join(
-        copied, ["digest", "part"], "left")
-    revisit = F.coalesce(F.col("original") != F.col("id"), F.lit(False))
+    names = rows.select("id", "digest", F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)).alias("part"))
+    copied = (names.groupBy("digest").agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n"))
+              .filter("n > 1").select("digest", "original", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long"))).alias("part")))
+    copies = names.join(copied, ["digest", "part"]).filter("id != original").select("id", "digest", "original")
+    # stored first, so that Spark knows its size: while copies are few, pages are not shuffled
+    rows = rows.join(materialise(copies.distinct(), "archive-copies"), ["id", "digest"], "left")
+    revisit = F.col("original").isNotNull()
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     block = F.concat(F.lit(HTTP_HEAD), F.when(revisit, "").otherwise(F.col("page")))
     line = lambda label, value: F.concat(F.lit(f"\r\n{label}: "), value)
