@@ -32,7 +32,7 @@ def _in_period(start: str, end: str) -> Column:
 
 
 def _inputs(spark: SparkSession, folder: str):
-    actions = A.parsed_actions(read_table(spark, folder, "user_actions"))
+    actions = A.timed_actions(read_table(spark, folder, "user_actions"))
     users = read_table(spark, folder, "site_users")
     return actions, users
 
@@ -48,13 +48,13 @@ def _round_money(c: Column) -> Column:
 
 
 def top_visitors(actions: DataFrame, users: DataFrame, start: str, end: str, k: int = 25) -> DataFrame:
-    per_user = (actions.filter(_in_period(start, end)).groupBy("user_id")
+    per_user = (A.once(actions.filter(_in_period(start, end))).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("actions")))
     return _report(per_user, users, "actions", k)
 
 
 def top_spenders(actions: DataFrame, users: DataFrame, start: str, end: str, k: int = 10) -> DataFrame:
-    per_user = (actions.filter(_in_period(start, end) & (F.col("action_type") == 1))
+    per_user = (A.once(actions.filter(_in_period(start, end) & (F.col("action_type") == 1)))
                 .groupBy("user_id")
                 .agg(_round_money(F.sum(A.money_as_exact("purchase_money"))).alias("spend")))
     return _report(per_user, users, "spend", k)
@@ -64,7 +64,7 @@ def visit_growth(actions: DataFrame, users: DataFrame, current: tuple[str, str],
                  previous: tuple[str, str], k: int = 10) -> DataFrame:
     """Visits now minus visits before, in one scan with a signed count."""
     now, before = _in_period(*current), _in_period(*previous)
-    per_user = (actions.filter((F.col("action_type") == 0) & (now | before))
+    per_user = (A.once(actions.filter((F.col("action_type") == 0) & (now | before)))
                 .groupBy("user_id")
                 .agg(F.sum(F.when(now, 1).otherwise(-1)).cast("long").alias("growth")))
     return _report(per_user, users, "growth", k)
@@ -74,7 +74,7 @@ def spend_growth(actions: DataFrame, users: DataFrame, current: tuple[str, str],
                  previous: tuple[str, str], k: int = 10) -> DataFrame:
     now, before = _in_period(*current), _in_period(*previous)
     money = A.money_as_exact("purchase_money")
-    per_user = (actions.filter((F.col("action_type") == 1) & (now | before))
+    per_user = (A.once(actions.filter((F.col("action_type") == 1) & (now | before)))
                 .groupBy("user_id")
                 .agg(_round_money(F.coalesce(F.sum(F.when(now, money)), F.lit(0))
                                   - F.coalesce(F.sum(F.when(before, money)), F.lit(0))).alias("growth")))
@@ -98,14 +98,14 @@ def _between_days(col: str, start: str, end: str) -> Column:
 
 def new_user_visits(actions: DataFrame, users: DataFrame, registered: tuple[str, str],
                     days: int = 7, k: int = 10) -> DataFrame:
-    week = _first_week(actions.filter(F.col("action_type") == 0), users, registered, days)
+    week = _first_week(A.once(actions.filter(F.col("action_type") == 0)), users, registered, days)
     per_user = week.groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
     return _report(per_user, users, "visits", k)
 
 
 def new_user_spend(actions: DataFrame, users: DataFrame, registered: tuple[str, str],
                    days: int = 7, k: int = 10) -> DataFrame:
-    week = _first_week(actions.filter(F.col("action_type") == 1), users, registered, days)
+    week = _first_week(A.once(actions.filter(F.col("action_type") == 1)), users, registered, days)
     per_user = week.groupBy("user_id").agg(
         _round_money(F.sum(A.money_as_exact("purchase_money"))).alias("spend"))
     return _report(per_user, users, "spend", k)

@@ -31,14 +31,12 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 def load_ratings(ratings: DataFrame, movies: DataFrame, strict: bool = False) -> DataFrame:
     """Valid ratings, one current row per (user, movie), with the movie title.
 
-    In strict mode the job fails on the first invalid row (checked inside the
-    scan, no extra pass); in lenient mode invalid rows are dropped (see
+    In strict mode the job fails when any row is invalid, a null id or time
+    included; in lenient mode invalid rows are dropped (see
     ``invalid_rating_rows`` to count them).
     """
-    if strict:
-        ratings = ratings.withColumn(
-            "rating", F.when(R.rating_is_valid(), F.col("rating"))
-            .otherwise(F.raise_error(F.lit("invalid rating row")).cast("float")))
+    if strict and not R.invalid_ratings(ratings).isEmpty():
+        raise ValueError("invalid rating rows")
     clean = R.clean_ratings(ratings)
     titles = movies.select("movie_id", "title")
     return clean.join(titles, "movie_id", "left").select(

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from kinoflow.functions.columns import action_timestamp, full_timestamp
 
 
-def parsed_actions(actions: DataFrame) -> DataFrame:
-    """Actions with a readable time as ``action_ts``; rows sharing a log_id are
-    copies, so one is kept.  Unreadable times are dropped."""
+def timed_actions(actions: DataFrame) -> DataFrame:
+    """Actions with a readable time as ``action_ts``, copies included."""
     return (actions.withColumn("action_ts", action_timestamp("action_time"))
-            .filter(F.col("action_ts").isNotNull())
-            .dropDuplicates(["log_id"]))
+            .filter(F.col("action_ts").isNotNull()))
+
+
+def once(actions: DataFrame) -> DataFrame:
+    """Rows sharing a log_id are copies, so one is kept.  Reports filter first:
+    copies pass or fail a filter together, and fewer rows are shuffled."""
+    return actions.dropDuplicates(["log_id"])
+
+
+def parsed_actions(actions: DataFrame) -> DataFrame:
+    """Every action with a readable time once."""
+    return once(timed_actions(actions))
 
 
 def action_quarantine(actions: DataFrame) -> DataFrame:

@@ -110,3 +110,28 @@ def test_history_merge_day_by_day_equals_all_at_once(spark, sf001, scratch):
     assert _rows(H.read_snapshot(spark, out, "2024-03-04").select(*at_once.columns)) == _rows(at_once)
     assert sorted(r[0] for r in spark.read.parquet(out).select(F.col("day").cast("string"))
                   .distinct().collect()) == ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04"]
+
+
+def test_streams_read_single_files_and_folders_of_part_files(spark, sf0001, scratch):
+    from kinoflow.plans.documents import document_word_count
+    from kinoflow.plans.streams import stream_play_files, stream_word_count_batches
+
+    for table in ("play_log", "documents"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    rows = spark.read.parquet(f"{sf0001}/play_log.parquet").count()
+    words = {r.word: r["count"] for r in document_word_count(spark, sf0001).collect()}
+    for folder in (sf0001, scratch):
+        assert stream_play_files(spark, folder).count() == rows
+        streamed = stream_word_count_batches(spark, folder).groupBy("word").sum("count").collect()
+        assert {r[0]: r[1] for r in streamed} == words
+
+
+@pytest.mark.parametrize("row", [(None, 1, 4.0, 5), (1, 1, None, 5), (1, 1, 6.0, 5), (1, 1, 4.0, None), (1, None, 4.0, 5)])
+def test_strict_rating_ingest_fails_for_each_kind_of_invalid_row(spark, row):
+    from kinoflow.plans.movies import load_ratings
+
+    ratings = spark.createDataFrame([(1, 2, 3.0, 4), row], "user_id long, movie_id long, rating float, ts long")
+    movies = spark.createDataFrame([(2, "Film (2001)")], "movie_id long, title string")
+    assert load_ratings(ratings.limit(1), movies, strict=True).count() == 1
+    with pytest.raises(ValueError):
+        load_ratings(ratings, movies, strict=True)
