@@ -75,7 +75,7 @@ class ChunkEncoder:
     chunks in order.  Most chunks recur: the first ``CHUNKS`` different ones are
     tokenised once, others once per group of texts."""
 
-    def __init__(self, definition: str, group_chars: int = 2_000_000):
+    def __init__(self, definition: str, group_chars: int = 1_000_000):
         self.tokenizer = _tokenizer(definition)
         self.known: dict[str, bytes] = {"": b""}
         self.group_chars = group_chars

@@ -36,6 +36,8 @@ from kinoflow.sources.tables import read_table
 
 FIT_ROWS = 20_000
 MAX_FEATURES = 1024
+# Texts whose features a worker counts before it passes the counts on.
+COUNTED_TOGETHER = 500
 # Expected severity from which a document counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -114,11 +116,12 @@ def grade_labels(typical: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def select_features(sample: DataFrame, text: str, positive: str, most: int = MAX_FEATURES) -> list[tuple[str, float]]:
     """The ``most`` features that tell positive from other documents best, each
-    with its log odds.  Features are counted inside each batch first, so one
-    row per batch and feature is shuffled."""
+    with its log odds.  Features are counted over some hundred texts
+    first, which bounds a worker's memory and the rows shuffled."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        parts = (whole[i:i + COUNTED_TOGETHER] for whole in batches for i in range(0, len(whole), COUNTED_TOGETHER))
+        for batch in parts:
             yes, no = Counter(), Counter()
             for content, flag in zip(batch[text], batch[positive]):
                 (yes if flag else no).update(features(content))
