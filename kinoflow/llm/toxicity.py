@@ -28,7 +28,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,16 +119,17 @@ def select_features(sample: DataFrame, text: str, positive: str, most: int = MAX
     with its log odds.  Features are counted over some hundred texts
     first, which bounds a worker's memory and the rows shuffled."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = (whole[i:i + COUNTED_TOGETHER] for whole in batches for i in range(0, len(whole), COUNTED_TOGETHER))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (whole.slice(i, COUNTED_TOGETHER) for whole in batches for i in range(0, len(whole), COUNTED_TOGETHER))
         for batch in parts:
             yes, no = Counter(), Counter()
-            for content, flag in zip(batch[text], batch[positive]):
-                (yes if flag else no).update(features(content))
+            for content, flag in zip(*batch.columns):
+                (yes if flag.as_py() else no).update(features(content.as_py()))
             names = list(yes.keys() | no.keys())
-            yield pd.DataFrame({"feature": names, "yes": [yes[f] for f in names], "no": [no[f] for f in names]})
+            yield pa.RecordBatch.from_pydict(
+                {"feature": names, "yes": [yes[f] for f in names], "no": [no[f] for f in names]})
 
-    counts = sample.select(text, positive).mapInPandas(count, "feature string, yes long, no long")
+    counts = sample.select(text, positive).mapInArrow(count, "feature string, yes long, no long")
     totals = sample.agg(F.count_if(positive), F.count_if(~F.col(positive))).head()
     p, q = (F.col("yes") + 0.5) / (totals[0] + 1.0), (F.col("no") + 0.5) / (totals[1] + 1.0)
     # Bernoulli log-likelihood ratio of the two rates, roughly a chi-squared statistic
@@ -157,15 +158,19 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str
     number = {f: i for i, (f, _) in enumerate(chosen)}
     typical = {f for f, odds in chosen if odds > 1 and not f.endswith("*")}
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [features(t) for t in batch[text]]
-            yield pd.DataFrame({
-                "label": batch["label"],
-                "known": [sorted(number[f] for f in fs if f in number) for fs in found],
-                "typical": [len(fs & typical) for fs in found]})
+    encoded = pa.schema({"label": pa.int32(), "known": pa.list_(pa.int32()), "typical": pa.int32()})
 
-    data = sample.select(text, "label").mapInPandas(encode, "label int, known array<int>, typical int").collect()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            # one text at a time: only the numbers of its features stay in memory
+            for content, label in zip(*batch.columns):
+                found = features(content.as_py())
+                rows.append({"label": label.as_py(), "known": sorted(number[f] for f in found if f in number),
+                             "typical": len(found & typical)})
+            yield pa.RecordBatch.from_pylist(rows, encoded)
+
+    data = sample.select(text, "label").mapInArrow(encode, "label int, known array<int>, typical int").collect()
     labels = np.array([r.label for r in data], dtype=int)
     if len(set(labels)) < 2:
         return OrdinalModel()
@@ -181,9 +186,9 @@ def score(df: DataFrame, model: OrdinalModel, text: str = "text") -> DataFrame:
     """Add ``expected_severity`` and ``toxic``."""
     shared = df.sparkSession.sparkContext.broadcast(model)  # MAX_FEATURES weights at most
 
-    @F.pandas_udf("double")
-    def severity(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.expected_severity, na_action=None).astype("float64")
+    @F.arrow_udf("double")
+    def severity(texts: pa.Array) -> pa.Array:
+        return pa.array((shared.value.expected_severity(t.as_py()) for t in texts), pa.float64())
 
     return (df.withColumn("expected_severity", severity(F.col(text)))
             .withColumn("toxic", F.col("expected_severity") >= TOXIC_FROM))
