@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +38,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PATTERNS = 4096
 # Most chunks whose tokens a worker remembers.
 CHUNKS = 500_000
+# Texts whose tokens a worker holds before it passes them on.
+TEXTS_TOGETHER = 200
 # Parts in which the pieces of one length are numbered.
 LENGTH_PARTS = 64
 
@@ -123,18 +125,24 @@ def tokenise(df: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str
         definition = df.sparkSession.sparkContext.broadcast(file.read())
     end, width = np.array([END_TOKEN], dtype="<u4").tobytes(), 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(definition.value)
-        for batch in batches:
-            rows = []
-            for doc, ids in zip(batch[key], encoder.encode([t or "" for t in batch[text]])):
+        parts = (whole.slice(i, TEXTS_TOGETHER) for whole in batches for i in range(0, len(whole), TEXTS_TOGETHER))
+        for batch in parts:
+            docs, texts = (column.to_pylist() for column in batch.columns)
+            rows = {key: [], "piece": [], "start": [], "length": [], "ids": []}
+            for doc, ids in zip(docs, encoder.encode([t or "" for t in texts])):
                 ids += end
-                rows += [(doc, i, i * capacity, len(ids[at:at + width]) // 4, ids[at:at + width])
-                         for i, at in enumerate(range(0, len(ids), width))]
-            yield pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids"]).astype({key: batch[key].dtype})
+                for i, at in enumerate(range(0, len(ids), width)):
+                    piece = ids[at:at + width]
+                    for column, value in zip(rows.values(), (doc, i, i * capacity, len(piece) // 4, piece)):
+                        column.append(value)
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([
+                batch.schema.field(0).with_name(key), ("piece", pa.int32()), ("start", pa.int64()),
+                ("length", pa.int64()), ("ids", pa.binary())]))
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInPandas(
+    return df.select(key, text).mapInArrow(
         cut, f"`{key}` {kind}, piece int, start long, length long, ids binary")
 
 
@@ -269,13 +277,8 @@ def assemble(packed: DataFrame) -> DataFrame:
 def pack_texts(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Pieces of all documents with their checksums and places in sequences."""
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32).astype("int64")
-
     pieces = tokenise(docs, os.path.join(folder, TOKENIZER_FILE))
-    narrow = pieces.select("doc_id", "piece", "start", "length", crc32("ids").alias("ids_crc32"))
+    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(materialise(narrow, "token-pieces"))
 
 
