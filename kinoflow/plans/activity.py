@@ -197,3 +197,43 @@ def normalized_action_times(actions: DataFrame) -> DataFrame:
 def action_time_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Action times in their three text layouts read as timestamps, with day and month keys."""
     return normalized_action_times(read_table(spark, folder, "user_actions"))
+
+
+def calendar_features(actions: DataFrame) -> DataFrame:
+    """Year, month, hour, previous hour and month limits of every action; all
+    null when its time is unreadable."""
+    timed = A.once(actions).withColumn("action_ts", action_timestamp("action_time"))
+    hour, day = F.hour("action_ts"), F.to_date("action_ts")
+    return timed.select(
+        "log_id", "user_id", "action_type", "action_ts", F.year("action_ts").alias("year"),
+        F.month("action_ts").alias("month"), hour.alias("hour"), F.pmod(hour - 1, F.lit(24)).alias("prev_hour"),
+        F.trunc(day, "month").alias("month_first"), F.last_day(day).alias("month_last"))
+
+
+def action_calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar features of every site action, for hourly and monthly reports."""
+    return calendar_features(read_table(spark, folder, "user_actions"))
+
+
+def retention(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Per registration week and later week: the cohort's users with an action.
+
+    Only users registered since the first day of the log count.  Weeks run from
+    each user's own moment of registration."""
+    first_day = actions.agg(F.to_date(F.min("action_ts")).alias("first_day"))  # one row
+    new = A.registered_users(users).join(F.broadcast(first_day), F.col("regist_ts") >= F.col("first_day"))
+    day = F.to_date("regist_ts")
+    new = new.select("user_id", "regist_ts", F.date_sub(day, F.dayofweek(day) - 1).alias("cohort"))
+    sizes = new.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    seconds = F.unix_timestamp("action_ts") - F.unix_timestamp("regist_ts")
+    # copies of an action fall into the same week, so distinct users need no separate removal of copies
+    active = (actions.join(new, "user_id").filter(seconds >= 0)
+              .select("cohort", F.floor(seconds / (7 * 86400)).cast("int").alias("week"), "user_id").distinct()
+              .groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active")))
+    return active.join(sizes, "cohort").select(
+        "cohort", "week", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+def new_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many new users of each registration week are active again in every later week."""
+    return retention(*_inputs(spark, folder))

@@ -12,6 +12,7 @@ from kinoflow.functions.columns import full_timestamp, java_abs_mod, java_string
 from kinoflow.functions.draws import beta_draw
 from kinoflow.operators.quantiles import exact_quantiles
 from kinoflow.operators.topk import dense_index, rank_by_count, row_number_per_group, top_k_per_group
+from kinoflow.plans.catalog import title_tags
 from kinoflow.session import ensure_checkpoint_dir
 from kinoflow.sources import playlog as P
 from kinoflow.sources.tables import read_table
@@ -33,6 +34,11 @@ def play_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return P.typed_plays(_plays(spark, folder))
 
 
+def play_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Play-log rows that fail a validity rule, each with the first column at fault."""
+    return P.quarantined_plays(_plays(spark, folder))
+
+
 def ingest_play_log(spark: SparkSession, raw_path: str, output_path: str,
                     quarantine_path: str) -> None:
     """Read the raw log with its declared all-string schema, write typed plays
@@ -155,13 +161,6 @@ def content_leaderboard(spark: SparkSession, folder: str, k: int = 100) -> DataF
                       "rank")
 
 
-def title_tags(catalog: DataFrame) -> DataFrame:
-    """One row per catalog title and distinct trimmed, non-empty tag."""
-    tags = F.array_distinct(F.filter(F.transform(F.split(F.col("tag"), ",", -1),
-                                                 lambda x: F.trim(x)), lambda x: x != ""))
-    return catalog.select("media_id", F.explode(tags).alias("tag"))
-
-
 def tag_leaderboard_of(plays: DataFrame, catalog: DataFrame,
                        allowed: dict[str, list[str]] | None = None) -> DataFrame:
     """Hours and plays per load day, play category and catalog tag; ``allowed``
@@ -280,6 +279,22 @@ def watch_time_quantiles_approx(spark: SparkSession, folder: str,
                                                F.col("value").cast("long"))
 
 
+def taste_profile(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Decayed ratings summed over the tags of the rated titles, with each tag's
+    share of the device's total and its rank."""
+    scored = (ratings.join(tags, ratings.video_id == tags.media_id).groupBy("did", "tag")
+              .agg(F.count(F.lit(1)).alias("titles"), F.round(F.sum("decayed"), 6).alias("score")))
+    total = F.sum("score").over(Window.partitionBy("did"))
+    ranked = row_number_per_group(scored.withColumn("share", F.col("score") / total), ["did"],
+                                  [F.col("score").desc(), "tag"])
+    return ranked.select("did", "tag", "titles", "score", "share", "rank")
+
+
+def rating_time_decay_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's taste for catalog tags, favouring recent viewing."""
+    return taste_profile(rating_time_decay(spark, folder), title_tags(read_table(spark, folder, "media_catalog")))
+
+
 # ---------------------------------------------------------------- training examples
 
 

@@ -17,10 +17,11 @@ def play_is_valid() -> Column:
 
 
 def play_invalid_reason() -> Column:
-    return (F.when(~is_whole_number("dur"), F.lit("dur is not a whole number"))
-            .when(~non_empty("video_id"), F.lit("video_id missing"))
-            .when(~non_empty("name"), F.lit("name missing"))
-            .when(F.col("source").isNull(), F.lit("source missing")))
+    """The first column that breaks a validity rule; null for valid plays."""
+    return (F.when(~is_whole_number("dur"), F.lit("dur"))
+            .when(~non_empty("video_id"), F.lit("video_id"))
+            .when(~non_empty("name"), F.lit("name"))
+            .when(F.col("source").isNull(), F.lit("source")))
 
 
 def valid_plays(play_log: DataFrame) -> DataFrame:

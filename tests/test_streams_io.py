@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kinoflow.sources.adlog import unreadable_lines
 from kinoflow.plans import history as H
 from kinoflow.plans.documents import word_count
 from kinoflow.plans.exports import EMBEDDED_DRIVER, export_recs, read_tfrecords, write_training_tfrecords
@@ -97,14 +98,16 @@ def test_jdbc_save_modes(spark):
     assert q.first()[0] == 4
 
 
-def test_history_merge_day_by_day_equals_all_at_once(spark, sf001, scratch):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_history_merge_day_by_day_equals_all_at_once(spark, tables, scratch, request):
+    folder = request.getfixturevalue(tables)
     out = os.path.join(scratch, "snapshots")
-    H.publish_snapshots(spark, sf001, out, "2024-03-01", "2024-03-04")
+    H.publish_snapshots(spark, folder, out, "2024-03-01", "2024-03-04")
     stepwise = H.read_snapshot(spark, out, "2024-03-04")
-    at_once = H.watch_history_merge(spark, sf001, "2024-03-01", "2024-03-04")
+    at_once = H.watch_history_merge(spark, folder, "2024-03-01", "2024-03-04")
     assert _rows(stepwise.select(*at_once.columns)) == _rows(at_once)
     # re-running the last day replaces only that day and gives the same snapshot
-    H.publish_snapshots(spark, sf001, out, "2024-03-04", "2024-03-04",
+    H.publish_snapshots(spark, folder, out, "2024-03-04", "2024-03-04",
                         start_snapshot=spark.read.parquet(out).filter(F.col("day") == "2024-03-03")
                         .withColumn("day", F.col("day").cast("string")))
     assert _rows(H.read_snapshot(spark, out, "2024-03-04").select(*at_once.columns)) == _rows(at_once)
@@ -135,3 +138,14 @@ def test_strict_rating_ingest_fails_for_each_kind_of_invalid_row(spark, row):
     assert load_ratings(ratings.limit(1), movies, strict=True).count() == 1
     with pytest.raises(ValueError):
         load_ratings(ratings, movies, strict=True)
+
+
+def test_unreadable_ad_log_lines_are_listed_with_their_reason(spark):
+    # log lines made up for this test
+    fields = ["1"] * 85
+    fields[11] = "2024-03-05 10:00:00"
+    line = lambda changes: ",".join(changes.get(i, f) for i, f in enumerate(fields))
+    rows = [line({}), line({1: " 7", 9: "-1.5"}), line({7: "", 9: "NaN"}), line({84: "1.2.3", 11: "soon"}), "1,2", ""]
+    found = unreadable_lines(spark.createDataFrame([(r,) for r in rows], "line string")).collect()
+    assert sorted((rows.index(r.line), str(r.day), r.reason, r.field) for r in found) == [
+        (2, "2024-03-05", "number", 7), (3, "None", "number", 84), (4, "None", "short", None), (5, "None", "short", None)]
