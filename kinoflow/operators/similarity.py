@@ -133,19 +133,3 @@ def item_loglikelihood(ratings: DataFrame, k: int = 5, user: str = "user_id",
     g2 = 2 * (terms[0] + terms[1] + terms[2] + terms[3])
     sims = t.select("item_i", "item_j", (1 - 1 / (1 + g2)).alias("sim"))
     return top_k_per_group(sims, ["item_i"], [F.col("sim").desc(), "item_j"], k)
-
-
-def user_pearson_neighbours(ratings: DataFrame, k: int = 100, min_common: int = 2,
-                            user: str = "user_id", item: str = "movie_id", value: str = "rating",
-                            hot_threshold: int | None = None) -> DataFrame:
-    """Each user's ``k`` most Pearson-similar users over co-rated items
-    (at least ``min_common`` of them, positive correlation only)."""
-    stats = mirror(pair_statistics(ratings, item, user, value, hot_threshold=hot_threshold),
-                   "user_id", "neighbour_id")
-    rho, root_x, root_y = pearson_expr()
-    sims = (stats.filter((F.col("n") >= min_common) & (root_x > ZERO_ROOT) & (root_y > ZERO_ROOT))
-            .select("user_id", "neighbour_id", rho.alias("sim"))
-            .filter(F.round("sim", 9) > 0))
-    # correlations that are equal (or 0) in exact arithmetic stay equal: compare
-    # them rounded to 9 decimals, whatever order the sums were taken in
-    return top_k_per_group(sims, ["user_id"], [F.round("sim", 9).desc(), "neighbour_id"], k)

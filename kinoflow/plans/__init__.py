@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 PLAN_MODULES = (
     "kinoflow.plans.movies",
+    "kinoflow.plans.rating_sets",
+    "kinoflow.plans.books",
     "kinoflow.plans.activity",
     "kinoflow.plans.ads",
     "kinoflow.plans.plays",

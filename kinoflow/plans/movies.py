@@ -7,10 +7,13 @@ returns one lazy DataFrame.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoflow.operators import evaluate, lists, recommend, similarity
+from kinoflow.operators.ml import fit_linear, rmse
+from kinoflow.operators.neighbours import nearest_users, pearson
 from kinoflow.operators.topk import top_k_per_group
 from kinoflow.session import ensure_checkpoint_dir
 from kinoflow.sources import ratings as R
@@ -233,17 +236,40 @@ def item_cf_explained(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's 100 most Pearson-similar users over co-rated movies."""
-    return similarity.user_pearson_neighbours(_clean(spark, folder), k=100).select(
+    return nearest_users(_clean(spark, folder), pearson, k=100).select(
         "user_id", "neighbour_id", "sim", "rank")
 
 
 def user_cf_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Unseen movies from the similarity-weighted ratings of each user's nearest users, top 10."""
     clean = _clean(spark, folder)
-    nbrs = similarity.user_pearson_neighbours(clean, k=100)
+    nbrs = nearest_users(clean, pearson, k=100)
     return recommend.user_cf_recommend(clean, nbrs, n=10)
 
 
+def fit_rating_means(train: DataFrame, test: DataFrame) -> tuple[dict, DataFrame]:
+    """Linear regression of a rating on the user's and the movie's mean train rating.
+
+    Returns a report (``weights``: intercept, user mean, movie mean; ``test_rmse``)
+    and the predicted test ratings of users and movies that occur in ``train``."""
+    user_means = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    movie_means = train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    inputs = VectorAssembler(inputCols=["user_mean", "movie_mean"], outputCol="features")
+
+    def described(part: DataFrame) -> DataFrame:
+        return inputs.transform(part.join(user_means, "user_id").join(movie_means, "movie_id"))
+
+    model, _ = fit_linear(described(train), label="rating")
+    predicted = model.transform(described(test)).select(
+        "user_id", "movie_id", "rating", "user_mean", "movie_mean", "prediction")
+    return {"weights": [model.intercept, *model.coefficients], "test_rmse": rmse(predicted)}, predicted
+
+
+def rating_linear_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out ratings predicted by linear regression on the user's and the movie's mean rating."""
+    return fit_rating_means(*_train_test(spark, folder))[1]
+
+
 # ---------------------------------------------------------------- evaluation
 
 

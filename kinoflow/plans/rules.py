@@ -89,10 +89,23 @@ def association_rules(spark: SparkSession, folder: str) -> DataFrame:
 def suggest(basket_df: DataFrame, min_support: float = 0.001,
             min_confidence: float = 0.01) -> DataFrame:
     """Per basket, the sorted consequents of every rule whose antecedent it
-    holds and whose consequent it lacks; empty when none."""
+    holds and whose consequent it lacks; empty when none.
+
+    A rule meets the baskets that hold the rarest title of its antecedent, and
+    the rest of the antecedent is checked there."""
     model = fit_fpgrowth(basket_df, min_support, min_confidence)
-    scored = model.transform(basket_df)
-    return scored.select("basket_user", F.array_sort(F.array_distinct("prediction")).alias("prediction"))
+    title_freq = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("title"), "freq")
+    antecedents = model.associationRules.groupBy("antecedent").agg(
+        F.collect_set(F.col("consequent")[0]).alias("consequents"))
+    keyed = antecedents.select("*", F.explode("antecedent").alias("title")).join(title_freq, "title").groupBy(
+        "antecedent").agg(F.min_by("title", F.struct("freq", "title")).alias("title"),
+                          F.first("consequents").alias("consequents"))
+    held = basket_df.select("basket_user", "items", F.explode("items").alias("title"))
+    matched = held.join(keyed, "title").filter(F.size(F.array_except("antecedent", "items")) == 0)
+    offered = matched.select("basket_user", F.explode(F.array_except("consequents", "items")).alias("offer"))
+    offers = offered.groupBy(F.col("basket_user").alias("user")).agg(F.array_sort(F.collect_set("offer")).alias("offers"))
+    return basket_df.join(offers, F.col("basket_user").eqNullSafe(F.col("user")), "left").select(
+        "basket_user", F.coalesce("offers", F.array().cast("array<string>")).alias("prediction"))
 
 
 def rules_predict(spark: SparkSession, folder: str) -> DataFrame:

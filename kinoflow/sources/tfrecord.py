@@ -18,8 +18,10 @@ encoded directly in protobuf wire format:
 from __future__ import annotations
 
 import os
+import shutil
 import struct
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, InputPartition,
                                     WriterCommitMessage)
@@ -82,7 +84,9 @@ def _feature(value, data_type) -> bytes | None:
         return None
     if isinstance(data_type, ArrayType):
         elem = data_type.elementType
-        values = [v for v in value if v is not None]
+        if any(v is None for v in value):
+            raise ValueError("a record list cannot hold null elements")
+        values = value
         if isinstance(elem, (FloatType, DoubleType)):
             return _field(2, _field(1, struct.pack(f"<{len(values)}f", *values)))
         if isinstance(elem, (IntegerType, LongType, ShortType)):
@@ -233,13 +237,20 @@ def _value(kind_values, data_type):
     return float(v)
 
 
-def infer_schema(record: bytes) -> StructType:
-    """A schema from one record: single values become scalars, longer lists arrays."""
-    fields = []
-    for name, (kind, values) in sorted(decode_example(record).items()):
-        base = {"bytes": StringType(), "float": FloatType(), "int64": LongType()}[kind]
-        fields.append(StructField(name, base if len(values) == 1 else ArrayType(base)))
-    return StructType(fields)
+def infer_schema(records: Iterable[bytes]) -> StructType:
+    """A schema that fits all records: features that always hold one value become
+    scalars, others arrays."""
+    kinds: dict[str, str] = {}
+    lists: set[str] = set()
+    for record in records:
+        for name, (kind, values) in decode_example(record).items():
+            if kinds.setdefault(name, kind) != kind:
+                raise ValueError(f"feature {name!r} holds both {kinds[name]} and {kind} values")
+            if len(values) != 1:
+                lists.add(name)
+    base = {"bytes": StringType(), "float": FloatType(), "int64": LongType()}
+    return StructType([StructField(name, ArrayType(base[kind]) if name in lists else base[kind])
+                       for name, kind in sorted(kinds.items())])
 
 
 def local_path(path: str) -> str:
@@ -292,18 +303,22 @@ class _Written(WriterCommitMessage):
 
 
 class TFRecordWriter(DataSourceWriter):
+    """Tasks write to a folder of this write's own; ``commit`` moves the files of
+    the attempts that count, so retried tasks leave no second copy."""
+
     def __init__(self, path: str, schema: StructType, overwrite: bool):
         if overwrite:
             raise ValueError("tfrecord output does not replace existing files; write to a new folder")
         self.path, self.schema = local_path(path), schema
+        self.pending = os.path.join(self.path, f"_pending-{uuid.uuid4().hex}")
 
     def write(self, iterator):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        os.makedirs(self.path, exist_ok=True)
-        target = os.path.join(self.path, f"part-{part:05d}-{uuid.uuid4().hex}.tfrecord")
+        os.makedirs(self.pending, exist_ok=True)
+        target = os.path.join(self.pending, f"part-{part:05d}-{uuid.uuid4().hex}.tfrecord")
         rows = 0
         with open(target, "wb") as fh:
             for row in iterator:
@@ -311,11 +326,14 @@ class TFRecordWriter(DataSourceWriter):
                 rows += 1
         return _Written(target, rows)
 
-    def abort(self, messages):
-        # only the files this write produced are removed
+    def commit(self, messages):
         for m in messages:
-            if isinstance(m, _Written) and os.path.exists(m.path):
-                os.remove(m.path)
+            if isinstance(m, _Written):
+                os.replace(m.path, os.path.join(self.path, os.path.basename(m.path)))
+        shutil.rmtree(self.pending, ignore_errors=True)
+
+    def abort(self, messages):
+        shutil.rmtree(self.pending, ignore_errors=True)
 
 
 class TFRecordDataSource(DataSource):
@@ -326,11 +344,12 @@ class TFRecordDataSource(DataSource):
         return "tfrecord"
 
     def schema(self):
+        """Reads every record once, in one process: declare the schema of large files."""
         path = self.options["path"]
-        for f in _files(path):
-            for record in read_records(f):
-                return infer_schema(record)
-        raise ValueError(f"no records to infer a schema from in {path}")
+        found = infer_schema(record for f in _files(path) for record in read_records(f))
+        if not found.fields:
+            raise ValueError(f"no records to infer a schema from in {path}")
+        return found
 
     def reader(self, schema: StructType):
         check = str(self.options.get("check_crc", "true")).lower() != "false"

@@ -16,7 +16,7 @@ from kinoflow.plans.documents import word_count
 from kinoflow.plans.exports import EMBEDDED_DRIVER, export_recs, read_tfrecords, write_training_tfrecords
 from kinoflow.sources.jdbc import read_jdbc_query
 from kinoflow.sources.tables import read_table
-from kinoflow.sources.tfrecord import crc32c, decode_example, encode_example, masked_crc
+from kinoflow.sources.tfrecord import TFRecordWriter, crc32c, decode_example, encode_example, masked_crc
 from kinoflow.streaming.batches import read_batch_counts, start_word_count_batches
 from kinoflow.streaming.files import start_play_files, typed_play_columns
 from kinoflow.streaming.monitor import input_rows_per_batch, run_once
@@ -80,6 +80,19 @@ def test_tfrecord_write_then_read_is_identity(spark, sf001, scratch):
     assert sorted(inferred.columns) == ["features", "label", "sample_id"]
 
 
+def test_tfrecord_leaves_no_rows_of_a_lost_attempt(spark, scratch):
+    schema = spark.createDataFrame([], "id long, v array<long>").schema
+    path = os.path.join(scratch, "retried")
+    writer = TFRecordWriter(path, schema, overwrite=False)
+    writer.write(iter([(1, [4])]))  # this attempt's executor is lost
+    writer.commit([writer.write(iter([(1, [4]), (2, [5, 6])]))])
+    # the list of one value in the first record does not make the column a scalar
+    assert _rows(read_tfrecords(spark, path)) == _rows(spark.createDataFrame([(1, [4]), (2, [5, 6])], schema))
+    assert len(os.listdir(path)) == 1
+    with pytest.raises(ValueError):
+        writer.write(iter([(3, [7, None])]))
+
+
 def test_jdbc_save_modes(spark):
     recs = spark.createDataFrame([(1, 10, 0.5, 1), (1, 11, 0.25, 2), (2, 10, 0.75, 1)],
                                  "user_id long, movie_id long, score double, rank int")
