@@ -47,6 +47,17 @@ def test_ngram_join_matches_all_pairs(spark):
         assert (r.group_id, r.kept) == (groups[r.doc_id], groups[r.doc_id] == r.doc_id)
 
 
+def test_sketches_of_short_texts_estimate_as_well_as_those_of_long_ones():
+    rng = np.random.default_rng(3)
+    for common in (8, 16, 80):  # Jaccard similarity 0.8
+        missed = 0
+        for _ in range(2000):
+            codes = rng.integers(0, 2 ** 63, common * 5 // 4, dtype=np.uint64)
+            one, other = (np.sort(np.delete(codes, i)) for i in (slice(0, common // 8), slice(common // 8, common // 4)))
+            missed += (ngram_join.sketch(one) == ngram_join.sketch(other)).mean() < ngram_join.CANDIDATE
+        assert missed <= 4
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((60, 16))
