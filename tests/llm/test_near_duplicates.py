@@ -47,6 +47,15 @@ def test_ngram_join_matches_all_pairs(spark):
         assert (r.group_id, r.kept) == (groups[r.doc_id], groups[r.doc_id] == r.doc_id)
 
 
+def test_rounds_go_on_while_groups_merge_and_use_all_links(spark, monkeypatch):
+    large = [(0, i) for i in range(1, 1000)]
+    rounds = [large, [*large, (2000, 2001)], [*large, (3000, 3001)], large]
+    monkeypatch.setattr(ngram_join, "candidate_links", lambda sketches, first_run: spark.createDataFrame(
+        rounds[first_run // ngram_join.RUNS], "a long, b long"))
+    found = {r.id: r.component for r in ngram_join.candidate_groups(None).collect()}
+    assert found == {**dict.fromkeys(range(1000), 0), 2000: 2000, 2001: 2000, 3000: 3000, 3001: 3000}
+
+
 def test_sketches_of_short_texts_estimate_as_well_as_those_of_long_ones():
     rng = np.random.default_rng(3)
     for common in (8, 16, 80):  # Jaccard similarity 0.8
