@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, folder), where
-``docs`` is what the step before has kept, and returns the documents it keeps
+``docs`` is what the step before has kept, as read from its files, and returns the documents it keeps
 with their columns unchanged; the last one returns token pieces and their places
 in sequences.  ``run`` writes every step's result as Parquet and reads it back,
 so a failed run repeats one step at most.
@@ -12,6 +12,7 @@ Documents of equal id are taken for different documents.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    groups = ngram_join.join_near_duplicates(docs.select("doc_id", "text"))
+    """One document of each group of near-duplicates.
+
+    Ids may be repeated or null, so a row is known by its place in the stored files."""
+    place = ("file_path", "row_index")
+    try:
+        rows = _beside(docs, "doc_id", "text", *(f"_metadata.{c}" for c in place))
+    except AnalysisException:  # not read from files
+        return drop_near_duplicates(spark, materialise(docs, "documents"), folder)
+    groups = ngram_join.join_near_duplicates(rows, carried=place)
     # stored first, so that Spark knows its size: while it is small, texts are not shuffled
-    surplus = materialise(groups.filter(~F.col("kept")).select("doc_id"), "surplus-copies")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    surplus = materialise(groups.filter(~F.col("kept")).select(*place), "surplus-copies")
+    return rows.join(surplus, list(place), "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

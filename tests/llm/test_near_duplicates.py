@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from kinoflow.llm import embedding_dedup, links, ngram_join
 
 
@@ -56,6 +57,18 @@ def test_rounds_go_on_while_groups_merge_and_use_all_links(spark, monkeypatch):
     assert found == {**dict.fromkeys(range(1000), 0), 2000: 2000, 2001: 2000, 3000: 3000, 3001: 3000}
 
 
+def test_one_row_of_each_group_stays_when_ids_are_repeated_or_null(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(1, one), (1, one), (1, two), (2, two), (3, three), (None, three), (None, three), (None, None), (None, None), (2, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngram_join.join_near_duplicates(docs).collect()
+    assert len(found) == len(rows)
+    assert sorted((r.doc_id or 0, r.group_id or 0, r.n_links) for r in found if r.kept) == [
+        (0, 0, 0), (0, 0, 0), (1, 1, 1), (1, 1, 2), (3, 3, 2)]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, ""), (1, one), (1, two), (3, three)]
+
+
 def test_sketches_of_short_texts_estimate_as_well_as_those_of_long_ones():
     rng = np.random.default_rng(3)
     for common in (8, 16, 80):  # Jaccard similarity 0.8
