@@ -53,6 +53,8 @@ _LEFT_OUT_NAMES = {
     "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget"}
 _WHOLE = {"article", "main"}
+# Elements that can stand in a head; any other, or text, ends a head left open.
+_IN_HEAD = _RAW - {"textarea", "iframe", "xmp"} | {"head", "template", "base", "link", "meta"}
 
 
 def _is_left_out(name: str, attributes: str) -> bool:
@@ -87,6 +89,10 @@ def _read(page: str) -> _Page:
     while at <= len(page):
         found = _MARKUP.search(page, at)
         text = page[at:found.start() if found else len(page)]
+        if stack[-1][0] == "head" and (text.strip() or found and found["name"] and not found["end"]
+                                       and found["name"].lower() not in _IN_HEAD | {"html"}):
+            stack.pop()
+            skipped -= 1
         if text and not skipped:
             element = stack[-1][1]
             tree.runs.append((element, block, text))

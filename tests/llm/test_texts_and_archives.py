@@ -123,6 +123,8 @@ def test_archives_read_back_whatever_the_payload_holds(spark, scratch, range_byt
     ("<nav><a href='/'>Home</a></nav><article><h1>T</h1><p>One<br>two<p>Three &amp; four</article><footer>f</footer>",
      "T\n\nOne two\n\nThree & four"),
     ("<div class='sidebar'>" + "side " * 90 + "</div><div><p>" + "body " * 40 + "<p>end of it</div><div id=comments>"
-     + "nice " * 90 + "</div>", ("body " * 40).strip() + "\n\nend of it")])
+     + "nice " * 90 + "</div>", ("body " * 40).strip() + "\n\nend of it"),
+    ("<html><head><meta charset=utf-8><title>T</title><body><p>One<p>Two</html>", "One\n\nTwo"),
+    ("<head><title>T</title><style>p {}</style><p>One", "One"), ("<head><title>T</title>One", "One")])
 def test_main_text(page, text):
     assert extraction.main_text(page) == text
