@@ -7,7 +7,10 @@ density on the path from the body to it is the threshold for everything beside
 that path: denser parts belong to the text too.  An ``article`` or ``main``
 element around the content counts as a whole.  Elements that are no running
 text by their kind or name (scripts, menus, adverts, forms, comments) are left
-out before densities are taken.
+out before densities are taken.  Forms and names are no proof, as some wrap the
+whole page: one that holds an article, or most of the text of a page without any,
+is left to the densities.  Adverts and comments can outgrow a short article, and
+a comment does not count for one.
 
 The parser is forgiving: unclosed and misnested tags, missing ends and stray
 ``<`` all give a tree.  A null or empty page, and one without text, gives the
@@ -44,7 +47,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = {"ul", "ol", "dl", "table", "select", "body", "article", "section", "div", "blockquote"}
 # Parts of a page that are not its text, by element and by words in class, id or role.
-_LEFT_OUT = _RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "template", "svg",
+_LEFT_OUT = _RAW | {"head", "nav", "header", "footer", "aside", "button", "select", "template", "svg",
                     "canvas", "object", "audio", "video", "dialog", "menu"}
 _LEFT_OUT_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -52,26 +55,25 @@ _LEFT_OUT_NAMES = {
     "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget"}
+_COMMENTS = {"comment", "comments", "disqus"}
 _WHOLE = {"article", "main"}
 # Elements that can stand in a head; any other, or text, ends a head left open.
 _IN_HEAD = _RAW - {"textarea", "iframe", "xmp"} | {"head", "template", "base", "link", "meta"}
 
 
-def _is_left_out(name: str, attributes: str) -> bool:
-    if name in _LEFT_OUT:
-        return True
-    if name in ("html", "body") or name in _WHOLE:
-        return False
-    words = (w for m in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower()))
-    return any(w in _LEFT_OUT_NAMES for w in words)
+def _names(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    return {w for m in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())}
 
 
 class _Page:
-    """Block elements in page order as parallel lists, and the text runs."""
+    """Block and doubtful elements in page order as parallel lists, and the text runs."""
 
     def __init__(self) -> None:
         self.parent, self.name = [-1], ["body"]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [1], [0], [0]
+        self.doubtful: set[int] = set()
+        self.comments: set[int] = set()
         self.runs: list[tuple[int, int, str]] = []  # element, block number, text
 
     def add(self, parent: int, name: str) -> int:
@@ -125,7 +127,7 @@ def _read(page: str) -> _Page:
             closed = stack[place:] if place else []
         if closed:
             del stack[place:]
-            links -= sum(n == "a" for n, _ in closed)
+            links -= sum(n == "a" and e >= 0 for n, e in closed)
             skipped -= sum(e < 0 for _, e in closed)
             block += any(n not in _INLINE for n, _ in closed)
         if found["end"]:
@@ -134,14 +136,20 @@ def _read(page: str) -> _Page:
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
-        if skipped or _is_left_out(name, found["attributes"]):
+        if skipped or name in _LEFT_OUT:
             stack.append((name, -1))
             skipped += 1
             block += name not in _INLINE
             continue
         inside = stack[-1][1]
+        names = _names(found["attributes"])
+        doubtful = name == "form" or (name not in _WHOLE and not names.isdisjoint(_LEFT_OUT_NAMES))
         if name in _INLINE:
-            tree.tags[inside] += 1
+            if doubtful:
+                inside = tree.add(inside, name)
+                tree.doubtful.add(inside)
+            else:
+                tree.tags[inside] += 1
             if name == "a":
                 tree.link_tags[inside] += 1
                 links += 1
@@ -149,9 +157,30 @@ def _read(page: str) -> _Page:
         else:
             block += 1
             stack.append((name, tree.add(inside, name)))
+            if doubtful:
+                tree.doubtful.add(stack[-1][1])
+            if not names.isdisjoint(_COMMENTS):
+                tree.comments.add(stack[-1][1])
     return tree
 
 
+def _leave_out(tree: _Page) -> None:
+    """Empty the doubtful elements that do not hold the page's text."""
+    n = len(tree.parent)
+    text = [chars - in_links for chars, in_links in zip(tree.chars, tree.link_chars)]
+    articles = [name in _WHOLE and i not in tree.comments for i, name in enumerate(tree.name)]
+    for i in range(n - 1, 0, -1):
+        text[tree.parent[i]] += text[i]
+        articles[tree.parent[i]] |= articles[i]
+    out = [False] * n
+    for i in range(1, n):
+        holds = articles[i] if articles[0] else 2 * text[i] > text[0]
+        out[i] = out[tree.parent[i]] or (i in tree.doubtful and not holds)
+        if out[i]:
+            tree.chars[i] = tree.tags[i] = tree.link_chars[i] = tree.link_tags[i] = 0
+    tree.runs = [run for run in tree.runs if not out[run[0]]]
+
+
 def _chosen(tree: _Page) -> list[bool]:
     """Which elements' own text belongs to the main text."""
     n = len(tree.parent)
@@ -196,6 +225,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     tree = _read(page)
+    _leave_out(tree)
     chosen = _chosen(tree)
     blocks: dict[int, list[str]] = {}
     for element, block, text in tree.runs:

@@ -125,6 +125,11 @@ def test_archives_read_back_whatever_the_payload_holds(spark, scratch, range_byt
     ("<div class='sidebar'>" + "side " * 90 + "</div><div><p>" + "body " * 40 + "<p>end of it</div><div id=comments>"
      + "nice " * 90 + "</div>", ("body " * 40).strip() + "\n\nend of it"),
     ("<html><head><meta charset=utf-8><title>T</title><body><p>One<p>Two</html>", "One\n\nTwo"),
-    ("<head><title>T</title><style>p {}</style><p>One", "One"), ("<head><title>T</title>One", "One")])
+    ("<head><title>T</title><style>p {}</style><p>One", "One"), ("<head><title>T</title>One", "One"),
+    ("<form><div class='content has-sidebar'><article><p>One<p>Two</article><div class=sidebar>side</div></div></form>",
+     "One\n\nTwo"),
+    ("<form id=page-header-wrap><div><p>" + "body " * 40 + "</div><div class=ad>buy</div></form>", ("body " * 40).strip()),
+    ("<article><p>One</article><div id=comments>" + "<article class=comment-body>nice</article>" * 90 + "</div>", "One"),
+    ("<div class=ad>" + "buy " * 90 + "</div><article><p>One</article>", "One")])
 def test_main_text(page, text):
     assert extraction.main_text(page) == text
