@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from kinoflow.session import ensure_checkpoint_dir
 
 
-def rank_values(df: DataFrame, col: str, ranks: list[int], buckets: int = 2048) -> dict[int, float]:
-    """Values at the given 1-based ranks of ``col`` sorted ascending (nulls skipped)."""
+def _histogram(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values ``_x`` and their counts ``_c``, stored once: every later step reads this."""
     values = df.select(F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    if not ranks:
-        return {}
-    # the histogram of distinct values is read by three passes: materialise it once
     ensure_checkpoint_dir(df.sparkSession)
-    hist = values.groupBy("_x").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    return values.groupBy("_x").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+
+
+def _rank_values(hist: DataFrame, ranks: list[int], buckets: int) -> dict[int, float]:
+    """Values at the given 1-based ranks of the sorted values."""
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(v for v in hist.approxQuantile("_x", probs, 1.0 / (4 * buckets))
                       if v is not None and math.isfinite(v)))
@@ -62,9 +63,10 @@ def rank_values(df: DataFrame, col: str, ranks: list[int], buckets: int = 2048)
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int = 2048) -> dict[float, float]:
     """Value at rank ceil(n * p) (at least 1) for each p."""
-    n = df.filter(F.col(col).isNotNull()).count()
-    if n == 0:
+    hist = _histogram(df, col)
+    n = hist.agg(F.sum("_c")).head()[0]
+    if not n:
         return {p: None for p in probs}
     ranks = {p: max(1, math.ceil(n * p - 1e-12)) for p in probs}
-    vals = rank_values(df, col, sorted(set(ranks.values())), buckets)
+    vals = _rank_values(hist, sorted(set(ranks.values())), buckets)
     return {p: vals.get(r) for p, r in ranks.items()}

@@ -9,13 +9,18 @@ single-task sort.
   sizes (one row per bucket) supplies the offsets.
 * ``rank_by_count`` gives SQL ``rank()`` over a whole table of counts through
   the histogram of count values, which has at most sqrt(2 * total) rows.
+* ``global_positions`` numbers a whole sorted table range by range.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinoflow.session import ensure_checkpoint_dir
+
 
 def _order(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -75,6 +80,33 @@ def rank_by_count(df: DataFrame, count_col: str, rank_col: str = "global_rank")
     return df.join(F.broadcast(hist.select(count_col, rank_col)), count_col)
 
 
+def global_positions(df: DataFrame, value: str, key: str) -> tuple[DataFrame, int]:
+    """Rows numbered from the greatest ``value`` to the least, ties by ``key``; and how many there are.
+
+    Adds ``position`` (from 0, without gaps) and ``before`` (rows of greater value).  Rows are dealt to
+    sorted ranges, which are numbered on their own; what lies before each is one small row a range."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/positions-{uuid4().hex}"
+    dealt = df.repartitionByRange(F.desc(value), key).withColumn("_part", F.spark_partition_id())
+    dealt.write.parquet(path)
+    inside = Window.partitionBy("_part").orderBy(F.desc(value), key)
+    numbered = df.sparkSession.read.parquet(path).withColumn("_number", F.row_number().over(inside) - 1).withColumn(
+        "_rank", F.rank().over(
+        Window.partitionBy("_part").orderBy(F.desc(value))) - 1)
+    parts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.max(value).alias("top"), F.min(value).alias("low"),
+                                          F.max("_rank").alias("last")).orderBy("_part").collect()
+    starts, total, low, first = [], 0, None, 0  # where the rows of the value ``low`` begin
+    for part in parts:
+        top = first if part.top == low else total
+        starts.append((part["_part"], total, part.top, top))
+        first = top if part.low == part.top else total + part.last
+        low, total = part.low, total + part.n
+    kind = df.schema[value].dataType.simpleString()
+    offsets = df.sparkSession.createDataFrame(starts, f"_part int, _offset long, _top {kind}, _first long")
+    placed = numbered.join(F.broadcast(offsets), "_part")
+    before = F.when(F.col(value) == F.col("_top"), F.col("_first")).otherwise(F.col("_offset") + F.col("_rank"))
+    return placed.select(*df.columns, (F.col("_offset") + F.col("_number")).alias("position"), before.alias("before")), total
+
+
 def dedup(df: DataFrame, keys: list[str], order_by: list | None = None) -> DataFrame:
     """One row per key: the first by ``order_by`` (ties are then broken by all
     remaining columns, so the choice is deterministic); without an order,

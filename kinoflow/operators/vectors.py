@@ -48,8 +48,9 @@ def attach_vectors(df: DataFrame, vectors: DataFrame, key: str, col: str, dim: i
 
 
 def blend(a: float, x: str, b: float, y: str):
-    """Element-wise ``a*x + b*y`` of two equally long array columns."""
-    return F.zip_with(F.col(x), F.col(y), lambda u, v: F.lit(a) * u + F.lit(b) * v)
+    """Element-wise ``a*x + b*y`` of two equally long array columns; a null one counts as zeros."""
+    zeros = lambda c, other: F.coalesce(F.col(c), F.transform(F.col(other), lambda v: v * 0))
+    return F.zip_with(zeros(x, y), zeros(y, x), lambda u, v: F.lit(a) * u + F.lit(b) * v)
 
 
 def mean_vectors(df: DataFrame, key: str, col: str, out: str = "vector",
@@ -169,6 +170,55 @@ def cosine_top_k(df: DataFrame, id_col: str, vec_col: str, k: int,
     return top.select(F.col("_id").alias(a), F.col("_nb").alias(b), F.col("_sim").alias(s), r)
 
 
+# Orders below every cosine.
+SEEN = -2 ** 62
+
+
+def nearest_unseen(queries: DataFrame, items: DataFrame, k: int, digits: int = 6, query_block: int = 16384,
+                   item_block: int = 4096) -> DataFrame:
+    """For every query the ``k`` items of greatest cosine that it has not seen.
+
+    ``queries`` has ``id``, ``vector`` and ``seen`` (an array of item ids), ``items`` has ``item`` and
+    ``vector``.  Cosines are rounded to ``digits`` and ties go to the smaller item; a cosine with a vector of
+    zeros is 0.  Returns (``id``, ``item``, ``sim``, ``rank``).
+
+    A block of queries meets a block of items in one task, and only the best k of each query leave it.
+    Items are sent once per block of queries, and queries once per block of items."""
+    chunks = max(1, math.ceil(queries.count() / query_block))
+    blocks = max(1, math.ceil(items.count() / item_block))
+    left = queries.select("id", "vector", "seen", F.pmod(F.xxhash64("id"), F.lit(chunks)).alias("_chunk"),
+                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    right = items.select("item", F.col("vector").alias("item_vector"),
+                         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_to"),
+                         F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("_of"))
+    scale = 10 ** digits
+    ids, names = queries.schema["id"].dataType, items.schema["item"].dataType
+    found = T.StructType([T.StructField("id", ids), T.StructField("item", names), T.StructField("sim", T.DoubleType())])
+
+    def best(few: pd.DataFrame, many: pd.DataFrame) -> pd.DataFrame:
+        if not len(few) or not len(many):
+            return _empty({"id": ids, "item": names, "sim": T.DoubleType()})
+        items, vectors = _block_matrix(many, "item", "item_vector")
+        place = {item: i for i, item in enumerate(items)}
+        parts = []
+        for start in range(0, len(few), 512):
+            some = few.iloc[start:start + 512]
+            sims = np.rint(_cosines(np.vstack(some["vector"]), vectors) * scale).astype(np.int64)
+            # one number that orders by cosine, then by item
+            order = sims * len(items) + np.arange(len(items))[::-1]
+            for row, seen in enumerate(some["seen"]):
+                order[row, [place[item] for item in seen if item in place]] = SEEN
+            top = np.argpartition(-order, min(k, len(items)) - 1, axis=1)[:, :k]
+            row, column = np.nonzero(np.take_along_axis(order, top, axis=1) != SEEN)
+            chosen = top[row, column]
+            parts.append(pd.DataFrame({"id": some["id"].to_numpy()[row], "item": items[chosen],
+                                       "sim": sims[row, chosen] / scale}))
+        return pd.concat(parts)
+
+    near = left.groupBy("_chunk", "_block").cogroup(right.groupBy("_to", "_of")).applyInPandas(best, found)
+    return top_k_per_group(near, ["id"], [F.col("sim").desc(), "item"], k).select("id", "item", "sim", "rank")
+
+
 def cosine_all_pairs(df: DataFrame, id_col: str, vec_col: str,
                      out_cols=("vid_i", "vid_j", "sim"), block_size: int = 2048) -> DataFrame:
     """Cosine of every unordered pair of distinct ids, once, as ``(a, b)`` with

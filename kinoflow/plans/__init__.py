@@ -18,7 +18,9 @@ PLAN_MODULES = (
     "kinoflow.plans.books",
     "kinoflow.plans.activity",
     "kinoflow.plans.ads",
+    "kinoflow.plans.persons",
     "kinoflow.plans.plays",
+    "kinoflow.plans.viewers",
     "kinoflow.plans.history",
     "kinoflow.plans.catalog",
     "kinoflow.plans.embeddings",

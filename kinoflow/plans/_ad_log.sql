@@ -2,6 +2,7 @@
 log AS (
   SELECT
     f[1] AS sessionid,
+    CASE WHEN regexp_full_match(trim(f[2]), '[+-]?[0-9]+') THEN coalesce(TRY_CAST(trim(f[2]) AS INTEGER), 0) ELSE 0 END AS advertisersid,
     CASE WHEN regexp_full_match(trim(f[3]), '[+-]?[0-9]+') THEN coalesce(TRY_CAST(trim(f[3]) AS INTEGER), 0) ELSE 0 END AS adorderid,
     CASE WHEN regexp_full_match(trim(f[5]), '[+-]?[0-9]+') THEN coalesce(TRY_CAST(trim(f[5]) AS INTEGER), 0) ELSE 0 END AS adplatformproviderid,
     CASE WHEN regexp_full_match(trim(f[9]), '[+-]?[0-9]+') THEN coalesce(TRY_CAST(trim(f[9]) AS INTEGER), 0) ELSE 0 END AS requestmode,

@@ -15,6 +15,7 @@ from kinoflow.operators.topk import dense_index, rank_by_count, row_number_per_g
 from kinoflow.plans.catalog import title_tags
 from kinoflow.session import ensure_checkpoint_dir
 from kinoflow.sources import playlog as P
+from kinoflow.sources.files import overwrite_partitions
 from kinoflow.sources.tables import read_table
 
 
@@ -47,15 +48,8 @@ def ingest_play_log(spark: SparkSession, raw_path: str, output_path: str,
     from kinoflow.sources.tables import SCHEMAS
 
     raw = spark.read.schema(SCHEMAS["play_log"]).parquet(raw_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (P.typed_plays(raw).write.mode("overwrite").partitionBy("day")
-         .option("compression", "snappy").parquet(output_path))
-        (P.quarantined_plays(raw).withColumn("day", F.col("partition_day"))
-         .write.mode("overwrite").partitionBy("day").parquet(quarantine_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(P.typed_plays(raw), output_path)
+    overwrite_partitions(P.quarantined_plays(raw).withColumn("day", F.col("partition_day")), quarantine_path)
 
 
 def play_partition_days(spark: SparkSession, folder: str) -> DataFrame:

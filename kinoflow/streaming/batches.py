@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinoflow.plans.documents import word_count
+from kinoflow.sources.files import overwrite_partitions
 
 
 def _writer(sink_dir: str, col: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = word_count(batch, col).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        session = batch.sparkSession
-        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            counts.write.mode("overwrite").partitionBy("batch_id").parquet(sink_dir)
-        finally:
-            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(counts, sink_dir, "batch_id")
 
     return write_batch
 
