@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinoflow.llm.scratch import materialise
@@ -57,17 +57,17 @@ def components(edges: DataFrame) -> DataFrame:
     changes.  Records without links are not listed."""
     edges = materialise(edges.filter("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    # a record's smallest neighbour comes first when they are sorted, so neither step needs a join
+    around = Window.partitionBy("a").orderBy("b")
     before = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        both = edges.union(edges.select("b", "a")).withColumn("low", F.least("a", F.first("b").over(around)))
         # large star: larger neighbours move to the smallest one
-        large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.distinct()
+        large = both.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # small star: a record and its smaller neighbours move to the smallest one
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = materialise(small.union(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
+        small = large.withColumn("low", F.first("b").over(around))
+        moved = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
+        edges = materialise(small.select(moved.alias("a"), F.col("low").alias("b")).distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head()
         if now == before:
             break
@@ -84,8 +84,8 @@ def exact_links(members: DataFrame, similar: Callable[[list], np.ndarray], block
     rows of ``id``, ``links`` (the weight linked to it, to be summed) and
     ``low`` (a smaller or equal id that it is connected with).
 
-    A component of n blocks is dealt to n * (n + 1) / 2 block pairs; components
-    of one block share tasks."""
+    A component of n blocks is dealt to n * (n + 1) / 2 block pairs, which a task
+    reads one after another."""
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -108,7 +108,5 @@ def exact_links(members: DataFrame, similar: Callable[[list], np.ndarray], block
             found.append(pd.DataFrame({"id": ids, "links": linked @ group["weight"].to_numpy(), "low": ids[first]}))
         return pd.concat(found) if found else pd.DataFrame({"id": [], "links": [], "low": []}).astype("int64")
 
-    # small components meet in tasks of many, each block pair of a large one is its own
-    tasks = F.when(F.col("high") > 0, F.xxhash64("component", "low", "high")).otherwise(
-        F.pmod(F.xxhash64("component"), F.lit(2048)))
-    return dealt.withColumn("task", tasks).groupBy("task").applyInPandas(compare, "id long, links long, low long")
+    paired = dealt.withColumn("pair", F.xxhash64("component", "low", "high")).repartition("pair").sortWithinPartitions("pair")
+    return paired.mapInPandas(lambda batches: map(compare, whole_buckets(batches, "pair")), "id long, links long, low long")
