@@ -95,3 +95,27 @@ def test_embedding_links_match_all_pairs(spark):
     assert len(found) == len(vectors)
     right = sum(r.n_links == sum(r.vec_id in p for p in linked) and r.component_id == groups[r.vec_id] for r in found)
     assert right >= 0.99 * len(vectors)
+
+
+def test_isolated_pairs_among_many_vectors_are_linked(spark):
+    rng = np.random.default_rng(7)
+    table = rng.standard_normal((30000, 32))
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    other = rng.standard_normal((300, 32))
+    other -= (other * table[:300]).sum(axis=1, keepdims=True) * table[:300]
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    table = np.vstack([table, 0.952 * table[:300] + (1 - 0.952 ** 2) ** 0.5 * other])
+    df = spark.createDataFrame(list(enumerate(table.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in embedding_dedup.link_embeddings(df).filter("n_links > 0").collect()}
+    assert len(found) >= 0.99 * 600 and all(found[i] == i % 30000 for i in found)
+
+
+def test_vectors_of_null_and_repeated_keys_have_their_own_links(spark):
+    one, two, three = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(None, one), (5, one), (5, two), (None, None), (7, [0.01, 1.0, 0.0]), (None, three), (None, three), (8, None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(map(str, (tuple(r) for r in embedding_dedup.link_embeddings(df).collect())))
+    assert found == sorted(map(str, [
+        (None, 1, 5, False), (5, 1, 5, True), (5, 1, 5, True), (None, 0, None, True), (7, 1, 5, False),
+        (None, 1, None, True), (None, 1, None, True), (8, 0, 8, True)]))
+    assert embedding_dedup.link_embeddings(df.limit(0)).collect() == []
