@@ -4,7 +4,8 @@ Every element gets a density: its characters per tag, scaled down the more of
 them are link text.  An element's sum is the total density of its child
 elements; the one with the largest sum is the main content.  The lowest
 density on the path from the body to it is the threshold for everything beside
-that path: denser parts belong to the text too.  An ``article`` or ``main``
+that path: denser parts belong to the text too, and so do
+parts without any link, which may just be short.  An ``article`` or ``main``
 element around the content counts as a whole.  Elements that are no running
 text by their kind or name (scripts, menus, adverts, forms, comments) are left
 out before densities are taken.  Forms and names are no proof, as some wrap the
@@ -22,6 +23,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +31,12 @@ from pyspark.sql import functions as F
 
 from kinoflow.sources.tables import read_table
 
-# Comments and declarations, then tags with quoted attributes; anything else is text.
+# Comments and declarations, then tags; anything else is text.  A quote opens a value only behind an
+# equals sign, and no part of a tag is read twice.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[\s/=]++|[^\s/>=]++"
+    r"(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+|))?+)*+)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 
 # Elements whose content is text up to their own end tag.
@@ -56,14 +60,58 @@ _LEFT_OUT_NAMES = {
     "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget"}
 _COMMENTS = {"comment", "comments", "disqus"}
+# Pieces of running text, left out only when a whole class, id or role says so: a paragraph of the
+# class search-results is no search box.
+_RUNNING = _INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"}
 _WHOLE = {"article", "main"}
 # Elements that can stand in a head; any other, or text, ends a head left open.
 _IN_HEAD = _RAW - {"textarea", "iframe", "xmp"} | {"head", "template", "base", "link", "meta"}
 
 
-def _names(attributes: str) -> set[str]:
-    """The words in an element's class, id and role."""
-    return {w for m in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())}
+def _names(name: str, attributes: str) -> set[str]:
+    """The names in an element's class, id and role, and their words unless it is running text."""
+    apart = r"\s+" if name in _RUNNING else r"[\s_-]+"
+    return {w for m in _NAMES.findall(attributes) for w in re.split(apart, "".join(m).lower())}
+
+
+class _Open:
+    """Open elements, each with the block element it stands in, and where each name is among them."""
+
+    def __init__(self) -> None:
+        self.elements = [("body", 0)]
+        self.places: dict[str, list[int]] = {}
+        self.holders = [0]
+
+    def push(self, name: str, element: int) -> None:
+        self.places.setdefault(name, []).append(len(self.elements))
+        if name in _HOLDS:
+            self.holders.append(len(self.elements))
+        self.elements.append((name, element))
+
+    def close(self, place: int | None) -> list[tuple[str, int]]:
+        """Close what is open from ``place`` on."""
+        if place is None:
+            return []
+        closed = self.elements[place:]
+        del self.elements[place:]
+        for name, _ in closed:
+            self.places[name].pop()
+        while self.holders[-1] >= place:
+            self.holders.pop()
+        return closed
+
+    def last(self, name: str) -> int | None:
+        return self.places[name][-1] if self.places.get(name) else None
+
+    def ended_by(self, name: str) -> int | None:
+        """The first element inside the innermost holder that a start tag of ``name`` ends."""
+        ends = _ENDS.get(name, set()) if name in _INLINE or name in _ENDS else {"p"}
+        found = []
+        for places in filter(None, map(self.places.get, ends)):
+            # a list may itself be what ends, so the holder's own place counts
+            at = bisect_left(places, self.holders[-1])
+            found += places[at:at + 1]
+        return min(found, default=None)
 
 
 class _Page:
@@ -86,14 +134,15 @@ class _Page:
 
 def _read(page: str) -> _Page:
     tree = _Page()
-    stack = [("body", 0)]  # open elements with the block element they stand in
+    opened = _Open()
+    stack = opened.elements
     links = skipped = block = at = 0
     while at <= len(page):
         found = _MARKUP.search(page, at)
         text = page[at:found.start() if found else len(page)]
         if stack[-1][0] == "head" and (text.strip() or found and found["name"] and not found["end"]
                                        and found["name"].lower() not in _IN_HEAD | {"html"}):
-            stack.pop()
+            opened.close(len(stack) - 1)
             skipped -= 1
         if text and not skipped:
             element = stack[-1][1]
@@ -113,20 +162,8 @@ def _read(page: str) -> _Page:
             elif name == "hr":
                 block += 1
             continue
-        if found["end"]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            closed = stack[place:] if place else []
-        else:
-            ends = _ENDS.get(name, set()) if name in _INLINE or name in _ENDS else {"p"}
-            place = 0
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in ends:
-                    place = i
-                elif stack[i][0] in _HOLDS:
-                    break
-            closed = stack[place:] if place else []
+        closed = opened.close(opened.last(name) if found["end"] else opened.ended_by(name))
         if closed:
-            del stack[place:]
             links -= sum(n == "a" and e >= 0 for n, e in closed)
             skipped -= sum(e < 0 for _, e in closed)
             block += any(n not in _INLINE for n, _ in closed)
@@ -137,12 +174,12 @@ def _read(page: str) -> _Page:
             at = close.end() if close else len(page)
             continue
         if skipped or name in _LEFT_OUT:
-            stack.append((name, -1))
+            opened.push(name, -1)
             skipped += 1
             block += name not in _INLINE
             continue
         inside = stack[-1][1]
-        names = _names(found["attributes"])
+        names = _names(name, found["attributes"])
         doubtful = name == "form" or (name not in _WHOLE and not names.isdisjoint(_LEFT_OUT_NAMES))
         if name in _INLINE:
             if doubtful:
@@ -153,10 +190,10 @@ def _read(page: str) -> _Page:
             if name == "a":
                 tree.link_tags[inside] += 1
                 links += 1
-            stack.append((name, inside))
+            opened.push(name, inside)
         else:
             block += 1
-            stack.append((name, tree.add(inside, name)))
+            opened.push(name, tree.add(inside, name))
             if doubtful:
                 tree.doubtful.add(stack[-1][1])
             if not names.isdisjoint(_COMMENTS):
@@ -215,7 +252,9 @@ def _chosen(tree: _Page) -> list[bool]:
     inside[0] = whole == 0
     for i in range(1, n):
         up = tree.parent[i]
-        inside[i] = inside[up] or i == whole or (up in path and i not in path and density[i] >= threshold > 0)
+        beside = up in path and i not in path
+        # a short paragraph has few characters per tag whatever it says, so text without links belongs too
+        inside[i] = inside[up] or i == whole or (beside and (density[i] >= threshold > 0 or not tree.link_chars[i]))
         chosen[i] = inside[i] or i in path
     return chosen
 

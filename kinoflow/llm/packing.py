@@ -51,8 +51,9 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-# A full stop or comma that ends a word is a token of its own whatever the word.
-_WORD_END = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
+# A full stop or comma that ends a word is a token of its own whatever the word.  Behind other letters than
+# these it may not be: some turn into a letter and a mark, which joins it.
+_WORD_END = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,])(?=[ \n]|\Z)")
 
 
 # Words of composed Latin letters only: lower-casing is all the text pipeline does to them.
@@ -73,7 +74,7 @@ class ChunkEncoder:
     """Token ids of whole texts as little-endian 32-bit numbers.
 
     The vocabulary's rules never look across a space or line break, nor from a
-    letter to a following full stop or comma, so a text's ids are those of its
+    Latin letter to a following full stop or comma, so a text's ids are those of its
     chunks in order.  Most chunks recur: the first ``CHUNKS`` different ones are
     tokenised once, others once per group of texts."""
 

@@ -163,7 +163,9 @@ def read_archive(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, size)).alias("start")
     ranges = files.select("path", "length", starts).select(
         "path", "start", F.least(F.col("start") + size, F.col("length")).alias("end"))
-    jumps = materialise(ranges.repartition("path", "start").mapInPandas(
+    # the rows that name ranges are tiny, so Spark would put them all in one task if it chose the number
+    tasks = max(1, ranges.count())
+    jumps = materialise(ranges.repartition(tasks, "path", "start").mapInPandas(
         _chains, "path string, at long, next long"), "archive-chains")
     reached = jumps.filter("at = 0").select("path", "at")
     longest = files.agg(F.max("length")).head()[0] or 0
@@ -174,7 +176,7 @@ def read_archive(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES)
         onward = jumps.select("path", F.col("at").alias("next"), F.col("next").alias("after"))
         jumps = materialise(jumps.join(onward, ["path", "next"]).select("path", "at", F.col("after").alias("next")),
                             "archive-chains")
-    return reached.repartition("path", "at").mapInPandas(
+    return reached.repartition(tasks, "path", "at").mapInPandas(
         _records(range_bytes), "path string, offset long, type string, record_id string, uri string, "
                                "refers_to string, digest string, payload_length long, payload binary")
 

@@ -2,9 +2,11 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinoflow.llm import chat, extraction, packing, toxicity, warc
 
@@ -48,7 +50,11 @@ def test_toxicity_is_learned_from_labels_and_holds_on_other_texts(spark):
 def test_chunked_encoding_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
-    texts = [t or "" for t in ODD_TEXTS]
+    rng = random.Random(8)
+    signs = [*"aZé09.,'- \n_", "\u0130", "\u0958", "e\u0301", "I\u0307", "ß", "ﬁ", "你", "\u200b", "\x1c"]
+    signs += [chr(c) for c in rng.sample(range(0xA0, 0x3000), 400)]
+    texts = [t or "" for t in ODD_TEXTS] + ["İ. x", "İ, क़. y"]
+    texts += ["".join(rng.choices(signs[:19], k=8)) + rng.choice(signs) + rng.choice([".", ",", ". a"]) for _ in range(20000)]
     with open(tokenizer_path(), encoding="utf-8") as file:
         encoder = packing.ChunkEncoder(file.read(), group_chars=100)
     whole = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
@@ -133,3 +139,35 @@ def test_archives_read_back_whatever_the_payload_holds(spark, scratch, range_byt
     ("<div class=ad>" + "buy " * 90 + "</div><article><p>One</article>", "One")])
 def test_main_text(page, text):
     assert extraction.main_text(page) == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div><section>" + "<p>The first part goes on.</p>" * 5 + "</section><section>" + "<p>So does the second.</p>" * 6
+     + "</section></div>", ["The first part goes on."] * 5 + ["So does the second."] * 6),
+    ("<div><div>" + "<p>The text goes on and on.</p>" * 9 + "</div><div><p>The end.</p></div></div>",
+     ["The text goes on and on."] * 9 + ["The end."]),
+    ("<article><p data-x=it's>One.</p><p>It isn't lost.</p></article>", ["One.", "It isn't lost."]),
+    ('<article><p title="a"b">One.</p><p =>Two.</p><p x="open>Three.</p></article>', ["One.", "Two.", "Three."]),
+    ('<article><p>A.</p><p class="search-results">B.</p><p class="share-your-story">C <b id="share-price">1</b>.</p>'
+     '<div class="ad">D.</div><p class="share">E.</p></article>', ["A.", "B.", "C 1."]),
+    ("<div><p>" + "Text that goes on. " * 9 + "</p></div><ul><li><a href=1>One link to read</a><li><a href=2>Another link</a></ul>",
+     [("Text that goes on. " * 9).strip()]),
+])
+def test_page_text_is_whole(page, text):
+    assert extraction.main_text(page) == "\n\n".join(text)
+
+
+def test_pages_are_read_in_time_that_follows_their_size():
+    for page in ("<b>" * 40000 + "</i>" * 40000, "<p><div>" + "<b>" * 40000 + "<p>x</p>" * 40000, "<div>" * 40000 + "x" + "</p>" * 40000,
+                 '<p a="' * 40000, "<p a='b\"" * 40000):
+        start = time.process_time()
+        extraction.main_text(page)
+        assert time.process_time() - start < 5
+
+
+def test_ranges_of_an_archive_are_read_by_several_tasks(spark, scratch):
+    pages = spark.createDataFrame([(i, f"u{i}", "x" * 2000) for i in range(300)], "page_id long, url string, html string")
+    warc.write_archive(pages.coalesce(1), f"{scratch}/archive")
+    read = warc.read_archive(spark, f"{scratch}/archive", range_bytes=1 << 10)
+    tasks = read.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert read.filter("type != 'warcinfo'").count() == 300 and tasks > 1
