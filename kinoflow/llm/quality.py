@@ -2,20 +2,20 @@
 
 A rule rejects a document when a statistic of its text exceeds a cutoff.
 Cutoffs are chosen per stratum (the document's language) on a holdout of
-labelled documents so that, with confidence ``1 - DELTA`` over all strata and
-rules together, the rules reject at most a share ``ALPHA`` of a stratum's good
+labelled documents so that, with confidence ``1 - DELTA`` over all strata
+together, the rules reject at most a share ``ALPHA`` of a stratum's good
 documents.
 
-For every stratum and rule a fixed ladder of cutoffs is tested from the most
-lenient to the strictest.  A cutoff is certified when the exact binomial
-probability of seeing as few false rejections as the holdout shows, if the
-true share were ``ALPHA / rules``, is at most ``DELTA / (strata x rules)``, and
-every more lenient cutoff is certified too.  Testing in a fixed order needs no
-correction along the ladder; the division of ``DELTA`` (Bonferroni) covers the
-strata and rules, that of ``ALPHA`` the union of the rules.  Among certified
-cutoffs the one that best separates bad from good labelled documents is used.
-A stratum with too few labels certifies nothing and keeps every document that
-passes the base rules.
+The cutoffs of all rules form one ladder, each step of which has a cutoff for every rule.
+In every stratum its steps are tested from the most lenient to the strictest.  A
+step is certified when the exact binomial probability of seeing as few false
+rejections as the holdout shows, if the true share were ``ALPHA``, is at most
+``DELTA / strata``, and every more lenient step is certified too.  Testing in a
+fixed order needs no correction along the ladder; the division of ``DELTA``
+(Bonferroni) covers the strata.  Among certified steps the one that best
+separates bad from good labelled documents is used.  With five strata a
+stratum needs about 460 good labels; one with fewer certifies nothing and keeps every
+document that passes the base rules.  ``certified_cutoffs`` lists such strata too.
 
 Null text counts as empty, which the base rules reject.  Languages that are
 null or no code of two or three letters form the stratum ``other``.  Rows with
@@ -25,6 +25,9 @@ Empty tables give an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,13 +46,10 @@ SYMBOLS = "#*$%&|<>"
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Each rule's ladder of cutoffs, strictest first.
-LADDERS = {
-    "symbols_per_word": [round(0.02 * i, 2) for i in range(1, 51)],
-    "mean_word_chars": [round(5 + 0.5 * i, 1) for i in range(51)],
-    "duplicate_lines_per_word": [round(0.002 * i, 3) for i in range(1, 51)],
-    "repeated_word_share": [round(0.02 * i, 2) for i in range(1, 26)],
-}
+# Each rule's strictest cutoff and what every more lenient step adds.
+LADDER = {"symbols_per_word": (0.02, 0.02), "mean_word_chars": (9.0, 0.5),
+          "duplicate_lines_per_word": (0.004, 0.002), "repeated_word_share": (0.02, 0.01)}
+STEPS = 50
 
 
 def _with_repeated_words(df: DataFrame, tokens: str, out: str) -> DataFrame:
@@ -135,47 +135,36 @@ def binomial_tail(k: Column, n: Column, p: Column) -> Column:
 
 
 def certified_cutoffs(holdout: DataFrame, alpha: float = ALPHA, delta: float = DELTA,
-                      ladders: dict[str, list[float]] | None = None) -> DataFrame:
-    """One row per stratum with a cutoff (or null) for every rule.
+                      ladder: dict[str, tuple[float, float]] | None = None, steps: int = STEPS) -> DataFrame:
+    """One row per stratum: its good and bad labels, and a cutoff for every rule, null if no step is certified.
 
     ``holdout`` has ``stratum``, ``good`` (boolean) and a column per rule.
-    Documents are counted per stratum and rung of each ladder; everything after
-    that works on a table of at most strata x rules x rungs rows."""
-    ladders = ladders or LADDERS
-    # the rung of a value is the number of cutoffs that it exceeds
-    def rung(rule: str, cutoffs: list[float]) -> Column:
-        ladder = F.array(*[F.lit(float(c)) for c in cutoffs])
-        above = F.size(F.filter(ladder, lambda c: c < F.col(rule)))
-        return F.struct(F.lit(rule).alias("rule"), above.alias("above"))
-
-    rungs = [rung(rule, cutoffs) for rule, cutoffs in ladders.items()]
-    counted = (holdout.filter(F.col("good").isNotNull())
-               .select("stratum", "good", F.inline(F.array(*rungs)))
-               .groupBy("stratum", "rule", "above")
+    Documents are counted per stratum and step; everything after that works on
+    a table of at most strata x steps rows."""
+    ladder = ladder or LADDER
+    cutoff = lambda rule, step: F.lit(ladder[rule][0]) + step * F.lit(ladder[rule][1])
+    # the strictest steps reject a document, up to the last one that any of its values exceeds
+    rejecting = F.size(F.filter(F.sequence(F.lit(0), F.lit(steps - 1)), lambda step: reduce(
+        or_, (F.col(rule) > cutoff(rule, step) for rule in ladder))))
+    counted = (holdout.filter(F.col("good").isNotNull()).select("stratum", "good", rejecting.alias("rejecting"))
+               .groupBy("stratum", "rejecting")
                .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
-    sides = F.collect_list(F.struct("above", "good", "bad"))
-    grouped = counted.groupBy("stratum", "rule").agg(
-        sides.alias("counts"), F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
-    grid = None
-    for rule, cutoffs in ladders.items():
-        steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(float(c)).alias("cutoff"))
-                          for i, c in enumerate(cutoffs)])
-        grid = F.when(F.col("rule") == rule, steps) if grid is None else grid.when(F.col("rule") == rule, steps)
+    grouped = counted.groupBy("stratum").agg(F.collect_list(F.struct("rejecting", "good", "bad")).alias("counts"),
+                                             F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
     rejected = lambda side: F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + F.when(
-        c["above"] > F.col("step"), c[side]).otherwise(0))
+        c["rejecting"] > F.col("step"), c[side]).otherwise(0))
     # the strata are the rows of a bounded table, so one task may count them
-    strata = F.size(F.collect_set("stratum").over(Window.partitionBy(F.lit(1))))
-    tests = (grouped.withColumn("strata", strata).select("*", F.inline(grid))
+    strata = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
+    tests = (grouped.withColumn("strata", strata)
+             .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
              .withColumn("false", rejected("good")).withColumn("true", rejected("bad")))
-    share = F.lit(alpha / len(ladders))
-    passed = binomial_tail(F.col("false"), F.col("n_good"), share) <= F.lit(delta / len(ladders)) / F.col("strata")
-    lenient_first = Window.partitionBy("stratum", "rule").orderBy(F.col("step").desc())
+    passed = binomial_tail(F.col("false"), F.col("n_good"), F.lit(alpha)) <= F.lit(delta) / F.col("strata")
+    lenient_first = Window.partitionBy("stratum").orderBy(F.col("step").desc())
     gain = (F.col("true") / F.greatest("n_bad", F.lit(1)) - F.col("false") / F.greatest("n_good", F.lit(1)))
-    certified = (tests.withColumn("passed", passed)
-                 .withColumn("certified", F.bool_and("passed").over(lenient_first)))
-    best = F.max_by("cutoff", F.struct(gain, "cutoff"))
-    return (certified.filter("certified").groupBy("stratum")
-            .pivot("rule", list(ladders)).agg(best))
+    certified = F.when(F.bool_and("passed").over(lenient_first), F.struct(gain.alias("gain"), "step"))
+    best = tests.withColumn("passed", passed).withColumn("certified", certified).groupBy("stratum").agg(
+        F.first("n_good").alias("n_good"), F.first("n_bad").alias("n_bad"), F.max("certified").alias("best"))
+    return best.select("stratum", "n_good", "n_bad", *(cutoff(rule, F.col("best.step")).alias(rule) for rule in ladder))
 
 
 def judge(df: DataFrame, labels: DataFrame, key: str = "doc_id", lang: str = "lang",
