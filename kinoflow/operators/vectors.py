@@ -175,8 +175,8 @@ SEEN = -2 ** 62
 
 
 def nearest_unseen(queries: DataFrame, items: DataFrame, k: int, digits: int = 6, query_block: int = 16384,
-                   item_block: int = 4096) -> DataFrame:
-    """For every query the ``k`` items of greatest cosine that it has not seen.
+                   item_block: int = 4096, cosine: bool = True) -> DataFrame:
+    """For every query the ``k`` items of greatest cosine, or dot product, that it has not seen.
 
     ``queries`` has ``id``, ``vector`` and ``seen`` (an array of item ids), ``items`` has ``item`` and
     ``vector``.  Cosines are rounded to ``digits`` and ties go to the smaller item; a cosine with a vector of
@@ -203,7 +203,8 @@ def nearest_unseen(queries: DataFrame, items: DataFrame, k: int, digits: int = 6
         parts = []
         for start in range(0, len(few), 512):
             some = few.iloc[start:start + 512]
-            sims = np.rint(_cosines(np.vstack(some["vector"]), vectors) * scale).astype(np.int64)
+            left = np.vstack(some["vector"]).astype(np.float64)
+            sims = np.rint((_cosines(left, vectors) if cosine else left @ vectors.T) * scale).astype(np.int64)
             # one number that orders by cosine, then by item
             order = sims * len(items) + np.arange(len(items))[::-1]
             for row, seen in enumerate(some["seen"]):

@@ -27,6 +27,7 @@ PLAN_MODULES = (
     "kinoflow.plans.rules",
     "kinoflow.plans.graph",
     "kinoflow.plans.factorization",
+    "kinoflow.plans.comparison",
     "kinoflow.plans.models",
     "kinoflow.plans.documents",
     "kinoflow.plans.streams",
