@@ -84,8 +84,8 @@ def exact_links(members: DataFrame, similar: Callable[[list], np.ndarray], block
     rows of ``id``, ``links`` (the weight linked to it, to be summed) and
     ``low`` (a smaller or equal id that it is connected with).
 
-    A component of n blocks is dealt to n * (n + 1) / 2 block pairs, which a task
-    reads one after another."""
+    A component of n blocks is dealt to n * (n + 1) / 2 block pairs, which are
+    compared one at a time, so that a worker never holds more than two blocks."""
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -93,20 +93,14 @@ def exact_links(members: DataFrame, similar: Callable[[list], np.ndarray], block
                          F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, group in rows.groupby(["component", "low", "high"], sort=False):
-            ids, own = group["id"].to_numpy(), group["own"].to_numpy()
-            if len(ids) < 2:
-                continue
-            linked = similar(list(group["content"]))
-            np.fill_diagonal(linked, False)
-            if own.min() != own.max():  # pairs inside a block belong to the block itself
-                linked &= own[:, None] != own[None, :]
-            order = np.argsort(ids, kind="stable")
-            first = np.empty(len(ids), dtype=int)
-            first[order] = order[spanning_labels(linked[np.ix_(order, order)])]
-            found.append(pd.DataFrame({"id": ids, "links": linked @ group["weight"].to_numpy(), "low": ids[first]}))
-        return pd.concat(found) if found else pd.DataFrame({"id": [], "links": [], "low": []}).astype("int64")
-
-    paired = dealt.withColumn("pair", F.xxhash64("component", "low", "high")).repartition("pair").sortWithinPartitions("pair")
-    return paired.mapInPandas(lambda batches: map(compare, whole_buckets(batches, "pair")), "id long, links long, low long")
+        ids, own = rows["id"].to_numpy(), rows["own"].to_numpy()
+        linked = similar(list(rows["content"]))
+        np.fill_diagonal(linked, False)
+        if own.min() != own.max():  # pairs inside a block belong to the block itself
+            linked &= own[:, None] != own[None, :]
+        order = np.argsort(ids, kind="stable")
+        first = np.empty(len(ids), dtype=int)
+        first[order] = order[spanning_labels(linked[np.ix_(order, order)])]
+        return pd.DataFrame({"id": ids, "links": linked @ rows["weight"].to_numpy(), "low": ids[first]})
+
+    return dealt.groupBy("component", "low", "high").applyInPandas(compare, "id long, links long, low long")
