@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kinoflow.llm import embedding_dedup, links, ngram_join
@@ -51,12 +52,23 @@ def test_ngram_join_matches_all_pairs(spark):
 def test_rounds_go_on_while_groups_merge_and_use_all_links(spark, monkeypatch):
     large = [(0, i) for i in range(1, 1000)]
     rounds = [large, [*large, (2000, 2001)], [*large, (3000, 3001)], large]
-    monkeypatch.setattr(ngram_join, "candidate_links", lambda sketches, first_run: spark.createDataFrame(
+    monkeypatch.setattr(ngram_join, "sampled_links", lambda sketches, contents, groups, first_run: spark.createDataFrame(
         rounds[first_run // ngram_join.RUNS], "a long, b long"))
-    found = {r.id: r.component for r in ngram_join.candidate_groups(None).collect()}
+    found = {r.id: r.component for r in ngram_join.similar_groups(None, None).collect()}
     assert found == {**dict.fromkeys(range(1000), 0), 2000: 2000, 2001: 2000, 3000: 3000, 3001: 3000}
 
 
+def test_texts_of_one_template_form_no_group(spark):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(160)]
+    pages = [" ".join([*template, *(f"w{rng.randrange(10 ** 9)}" for _ in range(45))]) for _ in range(3000)]
+    pages += [f"{pages[7]} more", f"{pages[8]} more"]
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    texts = ngram_join.sketch_texts(docs).select(F.col("doc_id").alias("id"), "sketch", "content").checkpoint()
+    found = ngram_join.similar_groups(texts.select("id", "sketch"), texts.select("id", "content")).collect()
+    assert {(r.id, r.component) for r in found} == {(7, 7), (3000, 7), (8, 8), (3001, 8)}
+
+
 def test_one_row_of_each_group_stays_when_ids_are_repeated_or_null(spark):
     one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
     rows = [(1, one), (1, one), (1, two), (2, two), (3, three), (None, three), (None, three), (None, None), (None, None), (2, one)]
