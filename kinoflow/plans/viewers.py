@@ -1,15 +1,17 @@
 """Reports on who watches: unique visitors, heavy and light viewers, daily viewing per
-device, and how many devices watch at once.
+device, how many devices watch at once, and an archive of the plays behind them.
 """
 
 from __future__ import annotations
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoflow.functions.columns import full_timestamp
+from kinoflow.operators.layout import write_along_curve
 from kinoflow.operators.topk import global_positions
 from kinoflow.session import ensure_checkpoint_dir
 from kinoflow.sources.files import overwrite_partitions
@@ -21,6 +23,8 @@ SKETCH_BITS = 14
 RANGE_DAYS = (1, 7, 30)
 LONGEST_PLAY = 86400
 BUCKETS = 16
+ROWS_PER_FILE = 5_000_000
+FEWEST_FILES = 16
 
 
 # ---------------------------------------------------------------- unique visitors
@@ -97,6 +101,24 @@ def device_day_table(spark: SparkSession, folder: str, table: str | None = None)
     return spark.table(table).select("did", "day", "plays", "titles", "seconds")
 
 
+# ---------------------------------------------------------------- archive of plays
+
+
+def write_play_archive(plays: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, fewest_files: int = FEWEST_FILES) -> None:
+    """Store plays so that a filter on the load day, on the device or on both reads few of the files."""
+    files = max(fewest_files, math.ceil(plays.count() / rows_per_file))
+    write_along_curve(plays, path, ("partition_day", "did"), files, spread=("start_time", "video_id"))
+
+
+def play_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All valid plays, read back from an archive that serves filters on day and on device."""
+    path = f"{ensure_checkpoint_dir(spark)}/plays-{uuid4().hex}"
+    plays = valid_plays(read_table(spark, folder, "play_log")).select(
+        "did", "partition_day", "video_id", "source", "start_time", "dur_sec")
+    write_play_archive(plays.checkpoint(), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- concurrent viewers
 
 

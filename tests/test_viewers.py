@@ -127,3 +127,36 @@ def test_white_space_makes_a_duration_unreadable(spark):
     texts = ["61", "-5", "61\n", " 61", "61 ", "", None, "6.1"]
     df = spark.createDataFrame([(t,) for t in texts], "dur string").select(is_whole_number("dur"))
     assert [r[0] for r in df.collect()] == [True, True] + [False] * 6
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_play_archive_holds_all_valid_plays(spark, tables, request):
+    folder = request.getfixturevalue(tables)
+    archive = viewers.play_archive(spark, folder)
+    assert rows(archive) == rows(valid_plays(read_table(spark, folder, "play_log")).select(archive.columns))
+
+
+def test_play_archive_serves_filters_on_day_and_on_device(spark, scratch):
+    # made-up plays: every device watches every day, and one device has a third of all rows
+    plays = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.md5((F.col("id") % 997).cast("string"))).alias("did"),
+        F.date_add(F.lit("2024-03-01").cast("date"), (F.xxhash64("id") % 15 + 15).cast("int")).cast("string").alias("partition_day"),
+        F.col("id").cast("string").alias("start_time"), F.lit("v").alias("video_id"))
+    viewers.write_play_archive(plays, f"{scratch}/archive", fewest_files=64)
+    files = spark.read.parquet(f"{scratch}/archive").groupBy(F.input_file_name()).agg(
+        F.count(F.lit(1)).alias("n"), *(f(c).alias(f"{f.__name__}_{c}") for c in ("did", "partition_day") for f in (F.min, F.max))).collect()
+    assert sum(r.n for r in files) == 60000 and len(files) >= 50 and max(r.n for r in files) < 4 * 60000 / len(files)
+    device = plays.filter("did > '8' and did < 'a'").first().did
+    day = plays.first().partition_day
+    on_device = [r for r in files if r.min_did <= device <= r.max_did]
+    on_day = [r for r in files if r.min_partition_day <= day <= r.max_partition_day]
+    assert len(on_device) <= len(files) / 3 and len(on_day) <= len(files) / 3
+    assert sum(r in on_day for r in on_device) <= len(files) / 10
+
+
+def test_curve_takes_nulls_and_empty_tables(spark, scratch):
+    plays = spark.createDataFrame([(None, "d", "s", "v"), ("a", None, "s", "v"), (None, None, None, None)],
+                                  "did string, partition_day string, start_time string, video_id string")
+    for name, df in (("few", plays), ("none", plays.limit(0))):
+        viewers.write_play_archive(df, f"{scratch}/{name}")
+        assert rows(spark.read.schema(df.schema).parquet(f"{scratch}/{name}")) == rows(df)
