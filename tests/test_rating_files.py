@@ -1,8 +1,11 @@
 """Rating sets and book ratings from raw text lines (all lines here are made up for the tests)."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from kinoflow.operators import neighbours
 from kinoflow.operators.neighbours import euclidean, nearest_users, pearson
 from kinoflow.plans import books, movies, rating_sets
 
@@ -76,6 +79,18 @@ def test_neighbours_do_not_depend_on_blocks(spark, sf001, metric):
     assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
 
 
+def test_pair_sums_visit_common_ratings_in_pieces(monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS", 50)
+    rng = np.random.default_rng(4)
+    rated = [{int(i): float(rng.integers(1, 6)) for i in rng.choice(40, 20, replace=False)} for _ in range(30)]
+    users = pd.DataFrame({"items": [np.array(list(r)) for r in rated], "values": [np.array(list(r.values())) for r in rated]})
+    found = np.concatenate([np.reshape(sums, (6, -1, 30)) for _, sums in neighbours._pair_sums(users, users)], axis=1)
+    for a, left in enumerate(rated):
+        for b, right in enumerate(rated):
+            x, y = (np.array([r[i] for i in left.keys() & right.keys()]) for r in (left, right))
+            assert found[:, a, b].tolist() == [len(x), x.sum(), y.sum(), x @ y, x @ x, y @ y]
+
+
 def test_linear_weights_reproduce_the_mean(spark, sf001):
     train, test = movies._train_test(spark, sf001)
     report, _ = movies.fit_rating_means(train, test)
