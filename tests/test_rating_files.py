@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kinoflow.operators import neighbours
+from kinoflow.operators import neighbours, recommend
 from kinoflow.operators.neighbours import euclidean, nearest_users, pearson
 from kinoflow.plans import books, movies, rating_sets
 
@@ -91,6 +91,15 @@ def test_pair_sums_visit_common_ratings_in_pieces(monkeypatch):
             assert found[:, a, b].tolist() == [len(x), x.sum(), y.sum(), x @ y, x @ x, y @ y]
 
 
+def test_user_recommendations_leave_out_own_ratings(spark):
+    ratings = spark.createDataFrame([(1, 10, 5.0), (2, 10, 4.0), (2, 11, 2.0), (3, 11, 4.0), (3, 12, 1.0), (3, 10, 1.0)],
+                                    "user_id long, movie_id long, rating double")
+    near = spark.createDataFrame([(1, 2, 0.5), (1, 3, 1.0)], "user_id long, neighbour_id long, sim double")
+    found = recommend.user_cf_recommend(ratings, near)
+    assert [tuple(r) for r in found.collect()] == [(1, 11, pytest.approx(5 / 1.5), 1)]
+    assert "collect_list" in found._jdf.queryExecution().optimizedPlan().toString()  # one list a neighbour is moved
+
+
 def test_linear_weights_reproduce_the_mean(spark, sf001):
     train, test = movies._train_test(spark, sf001)
     report, _ = movies.fit_rating_means(train, test)
