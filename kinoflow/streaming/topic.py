@@ -20,6 +20,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+# Messages that a task holds at once.
+BATCH = 4096
+# Bytes of a row group: a task that starts inside one reads it from its beginning.
+ROW_GROUP = 2 ** 24
+
 
 @dataclass
 class Messages(InputPartition):
@@ -56,12 +61,13 @@ class RecordedTopicReader(DataSourceStreamReader):
     def read(self, partition: Messages) -> Iterator[pa.RecordBatch]:
         files, folder = self._files()
         with files.open_input_file(f"{folder}/{partition.partition}") as file:
-            topic, offset = pq.ParquetFile(file), 0
+            # pages are read as they are needed, not a row group at once
+            topic, offset = pq.ParquetFile(file, buffer_size=2 ** 20, pre_buffer=False), 0
             for group in range(topic.num_row_groups):
                 rows = topic.metadata.row_group(group).num_rows
                 if offset < partition.end and offset + rows > partition.start:
                     place = offset
-                    for batch in topic.iter_batches(row_groups=[group], columns=["value"]):
+                    for batch in topic.iter_batches(BATCH, row_groups=[group], columns=["value"], use_threads=False):
                         skip = max(0, partition.start - place)
                         some = batch.slice(skip, max(0, partition.end - place - skip))
                         if some.num_rows:
@@ -93,7 +99,7 @@ class RecordedTopic(DataSource):
 
 def record_topic(messages: DataFrame, path: str, partitions: int) -> None:
     """Record a binary column ``value`` as a topic of ``partitions`` partitions."""
-    messages.select("value").repartition(partitions).write.parquet(path)
+    messages.select("value").repartition(partitions).write.option("parquet.block.size", ROW_GROUP).parquet(path)
 
 
 def recorded_topic(spark: SparkSession, path: str, until: int | None = None) -> DataFrame:

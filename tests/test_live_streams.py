@@ -12,6 +12,7 @@ from kinoflow.streaming.ad_spend import read_spend, start_ad_spend
 from kinoflow.streaming.archive import start_message_archive
 from kinoflow.streaming.monitor import BatchRowsListener, run_once
 from kinoflow.streaming.play_quality import read_play_quality, start_play_quality
+from kinoflow.streaming import topic
 from kinoflow.streaming.topic import record_topic, recorded_topic
 
 
@@ -96,3 +97,12 @@ def test_offsets_follow_the_rows_of_each_partition(scratch):
     read = [(o.as_py(), v.as_py()) for p in [*parts, Messages("one.parquet", 3, 3)] for b in reader.read(p)
             for o, v in zip(b["offset"], b["value"])]
     assert read == list(enumerate(values))[5:]
+
+
+def test_a_topic_is_read_in_small_batches(spark, scratch):
+    topic.record_topic(spark.range(20000).select(F.encode(F.col("id").cast("string"), "UTF-8").alias("value")), f"{scratch}/topic", 1)
+    reader = topic.RecordedTopicReader(f"{scratch}/topic", None, 100_000)
+    (part,) = reader.partitions({}, reader.latestOffset())
+    batches = list(reader.read(part))
+    assert max(b.num_rows for b in batches) <= 4096
+    assert [o for b in batches for o in b["offset"].to_pylist()] == list(range(20000))
