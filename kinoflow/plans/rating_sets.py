@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinoflow.operators.topk import dense_index
 from kinoflow.session import ensure_checkpoint_dir
 from kinoflow.sources.rating_files import invalid_lines, rating_set_tables
 from kinoflow.sources.tables import read_table
@@ -67,12 +65,30 @@ def genre_audience_report(spark: SparkSession, folder: str) -> DataFrame:
     return genre_audience(rating_set_load(spark, folder))
 
 
+def indicator_vectors(rows: DataFrame, keys: list[str], size: int = MOST_FEATURES) -> tuple[DataFrame, int]:
+    """``features`` of rows with distinct ``keys``: the marks in the array ``marks`` as indicators, then ``age``.
+
+    Also returns the number of indicators, ``size`` at most."""
+    marked = rows.select(*keys, F.explode("marks").alias("mark"))
+    index = dense_index(marked, "mark", "slot").checkpoint()
+    slots = max(1, min(size, index.count()))
+
+    @F.udf(VectorUDT())
+    def vector(places, age):
+        known = {} if age is None else {slots: age}
+        return Vectors.sparse(slots + 1, {**dict.fromkeys(places, 1.0), **known})
+
+    places = marked.join(index, "mark").groupBy(*keys).agg(
+        F.collect_set(F.pmod("slot", F.lit(slots)).cast("int")).alias("places"))
+    return rows.join(places, keys).withColumn("features", vector("places", "age")).drop("places", "marks", "age"), slots
+
+
 def fm_ratings(ratings: DataFrame, factors: int = 8, steps: int = 100, seed: int = 42) -> DataFrame:
     """Ratings predicted by a factorisation machine fitted on the train part.
 
     Features are the rater's age and indicators of user, movie, gender,
-    occupation and genres.  Indicators are hashed to about 64 slots for each user
-    and movie, at most ``MOST_FEATURES``, so that hardly any share one.
+    occupation and genres.  Each indicator has a slot of its own; only beyond
+    ``MOST_FEATURES`` of them do some share one.
     Predictions stay within the range of the train ratings.  Without train
     ratings the result is empty."""
     latest = F.max_by(F.struct("rating", "ts", "gender", "age", "occupation", "genres"), F.struct("ts", "rating"))
@@ -85,18 +101,13 @@ def fm_ratings(ratings: DataFrame, factors: int = 8, steps: int = 100, seed: int
                          (F.col("age") / 100).alias("age"),
                          F.when(F.pmod("ts", F.lit(10)) >= 8, "test").otherwise("train").alias("part"))
     ensure_checkpoint_dir(ratings.sparkSession)
-    ready = ready.checkpoint()
+    ready = indicator_vectors(ready.checkpoint(), ["user_id", "movie_id"])[0].checkpoint()
     train = ready.filter("part = 'train'")
-    known = train.agg(F.avg("rating").alias("mean"), F.min("rating").alias("least"), F.max("rating").alias("most"),
-                      (F.approx_count_distinct("user_id") + F.approx_count_distinct("movie_id")).alias("ids")).first()
+    known = train.agg(F.avg("rating").alias("mean"), F.min("rating").alias("least"), F.max("rating").alias("most")).first()
     if known["mean"] is None:
         return ready.limit(0).select("user_id", "movie_id", "part", "rating", F.col("rating").alias("prediction"))
-    slots = min(MOST_FEATURES, 2 ** math.ceil(math.log2(64 * (known["ids"] + 64))))
-    model = Pipeline(stages=[
-        HashingTF(inputCol="marks", outputCol="indicators", numFeatures=slots, binary=True),
-        VectorAssembler(inputCols=["indicators", "age"], outputCol="features"),
-        FMRegressor(labelCol="above_mean", factorSize=factors, stepSize=0.02, maxIter=steps, seed=seed),
-    ]).fit(train.withColumn("above_mean", F.col("rating") - known["mean"]))
+    model = FMRegressor(labelCol="above_mean", factorSize=factors, stepSize=0.02, maxIter=steps, seed=seed).fit(
+        train.withColumn("above_mean", F.col("rating") - known["mean"]))
     score = F.col("prediction") + known["mean"]
     return model.transform(ready).select(
         "user_id", "movie_id", "part", "rating",

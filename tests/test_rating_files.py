@@ -61,6 +61,14 @@ def test_factorisation_machine_beats_the_mean(spark, sf001):
     assert errors["test"]["model_rmse"] > 0
 
 
+def test_every_indicator_has_a_slot_of_its_own(spark):
+    rows = spark.createDataFrame([(1, ["a", "b"], 0.3), (2, ["b", "c"], 0.5), (3, ["c", "a"], 0.0)], "id long, marks array<string>, age double")
+    found, slots = rating_sets.indicator_vectors(rows, ["id"])
+    vectors = {r.id: r.features.toArray() for r in found.collect()}
+    assert slots == 3 and [vectors[i][3] for i in (1, 2, 3)] == [0.3, 0.5, 0.0]
+    assert [[vectors[a][:3] @ vectors[b][:3] for b in (1, 2, 3)] for a in (1, 2, 3)] == [[2, 1, 1], [1, 2, 1], [1, 1, 2]]
+
+
 def test_book_ratings_ignore_quotes_and_write_text_lines(spark, scratch):
     raw = ['"reader";"book";"rating"', '"1";"00-5 x";"7"', '1;5;9', '"1";"6";"0"', '1;2;3;', None]
     lines = spark.createDataFrame([(r,) for r in raw], "line string")
