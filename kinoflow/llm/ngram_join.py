@@ -1,15 +1,18 @@
-"""Near-duplicate texts by a chosen-path join (Christiani, Pagh and Sivertsen, 2018).
+"""Near-duplicate texts by an exact join on rare shingles, after a chosen-path join.
 
 Two texts are linked when the Jaccard similarity of their sets of 5-word
-shingles is at least 0.8.  Each set is embedded in 64 min-wise tokens.  A run
-starts with all sets in one bucket and splits it on sampled tokens: sets that
-share the sampled token go on together.  Small buckets are compared by brute
-force, larger ones are split again.  Runs are repeated until a further round
-merges hardly any groups; what it found is used too.
+shingles is at least 0.8.  With all shingles in one order, two such sets share one
+of their first fifth, so only texts that do are looked at.  Rare shingles come
+first in that order, which keeps the texts that share one few.
 
-In a bucket, estimated similarities with a margin decide which texts are compared
-on their whole sets, so texts that only share a template are not chained together.
-All members of each group so found are then compared exactly with each other.
+Where many texts share a shingle, a chosen-path join (Christiani, Pagh and Sivertsen,
+2018) finds most groups among them first.  Each set is embedded in 64 min-wise tokens.  A run starts with all sets in one
+bucket and splits it on sampled tokens: sets that share the sampled token go on
+together.  Small buckets are compared by brute force, larger ones are split again.
+Runs are repeated until a further round merges hardly any groups.
+
+All texts that share a rare shingle and are not yet in one group are then compared, so
+no link is missed.  All members of each group are compared exactly with each other.
 
 Texts with the same words form a class and are compared once.  Texts of fewer
 than five words have one shingle of all their words.  Texts without a word, null
@@ -46,6 +49,12 @@ RUNS = 4
 TARGET_RECALL = 0.99
 BUCKET = 512
 LEVELS = 4
+# Texts converted at once, which bounds a worker's memory.
+BATCH = 500
+# Texts that tell which shingles are common, and how many of those are kept.  They
+# only decide the order of the shingles, never which links are found.
+ORDER_TEXTS = 20_000
+ORDER_SHINGLES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,26 +89,65 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return _mix(least).astype(np.uint32)
 
 
+def common_shingles(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """The shingles found most often in some of the texts, sorted, and how often."""
+    some = docs.sample(min(1.0, ORDER_TEXTS / max(1, docs.count())), seed=1)
+    coded = some.select(F.transform(words(text), lambda w: F.xxhash64(w)).alias("codes")).filter("size(codes) > 0")
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                sets = [shingle_set(c) for c in batch["codes"][start:start + BATCH]]
+                yield pd.DataFrame({"shingle": np.concatenate(sets).astype(np.int64)})
+
+    found = (coded.mapInPandas(shingles, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+             .filter("n > 2").orderBy(F.desc("n"), "shingle").limit(ORDER_SHINGLES).toPandas())
+    values, times = found["shingle"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+    order = np.argsort(values)
+    return values[order], times[order]
+
+
+def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first shingles of a set, rare ones before common ones: so many that any set of
+    at least SIMILARITY with it has one of them among its own."""
+    needed = len(shingles) - int(np.ceil(SIMILARITY * len(shingles) - 1e-6)) + 1
+    values, times = common
+    place = np.searchsorted(values, shingles)
+    known = np.append(values, np.uint64(0))[place] == shingles
+    known &= place < len(values)
+    rare, rest = shingles[~known][:needed], shingles[known]
+    return np.concatenate([rare, rest[np.lexsort((rest, times[place[known]]))][:needed - len(rare)]])
+
+
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """For each remainder of the shingles, whether an odd number of them has it.  There are
+    as many remainders as shingles, rounded up to a power of two, and 8 at least."""
+    width = max(8, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(width - 1)).astype(int), minlength=width) % 2 == 1)
+
+
 def sketch_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: a number of its own, its id, the carried columns, and the
-    class hash, sketch and shingle set of its text, null without a word.  The numbers
-    hold once the result is stored."""
+    class hash, sketch, shingle set, rarest shingles and parity map of its text, null
+    without a word.  The numbers hold once the result is stored."""
+    common = common_shingles(docs, text)
     coded = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key).cast("long").alias("doc_id"), *carried,
                         F.transform(words(text), lambda w: F.xxhash64(w)).alias("codes"))
     schema = T.StructType([*coded.drop("codes").schema.fields,
-                           *(T.StructField(c, T.BinaryType()) for c in ("class", "sketch", "content"))])
+                           *(T.StructField(c, T.BinaryType()) for c in ("class", "sketch", "content", "rarest", "parity"))])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, BATCH) for b in batches for start in range(0, b.num_rows, BATCH)):
             made = []
             for codes in batch.column("codes"):
                 if not codes.is_valid or not len(codes):
-                    made.append((None, None, None))
+                    made.append((None,) * 5)
                     continue
                 codes = codes.values.to_numpy(zero_copy_only=False)
                 shingles = shingle_set(codes)
                 made.append((hashlib.blake2b(codes.tobytes(), digest_size=16).digest(), sketch(shingles).tobytes(),
-                             (shingles >> np.uint64(32)).astype(np.uint32).tobytes()))
+                             (shingles >> np.uint64(32)).astype(np.uint32).tobytes(),
+                             rarest(shingles, common).tobytes(), parity_map(shingles).tobytes()))
             own = [batch.column(c) for c in batch.schema.names if c != "codes"]
             yield pa.RecordBatch.from_arrays([*own, *(pa.array(c, pa.binary()) for c in zip(*made))], schema.names)
 
@@ -157,6 +205,12 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": ids[moved], "b": ids[first[moved]]})
 
 
+def similar_links(groups: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that hold the similar texts of each ``group`` together."""
+    return (groups.join(contents, "id").select("group", "id", "content").repartition("group")
+            .sortWithinPartitions("group", "id").mapInPandas(_similar, "a long, b long").distinct())
+
+
 def sampled_links(sketches: DataFrame, contents: DataFrame, groups: DataFrame | None, first_run: int,
                   runs: int = RUNS, bucket: int = BUCKET) -> DataFrame:
     """Links (``a``, ``b``) of similar texts found by some runs over ``id`` and ``sketch``.
@@ -184,8 +238,7 @@ def sampled_links(sketches: DataFrame, contents: DataFrame, groups: DataFrame |
         "id", "sketch", F.coalesce("component", "id").alias("known"))
     alike = (buckets.join(known, "id").select("path", "id", "sketch", "known").repartition("path")
              .sortWithinPartitions("path", "id").mapInPandas(_alike, "group long, id long").distinct())
-    return (materialise(alike, "alike-texts").join(contents, "id").select("group", "id", "content").repartition("group")
-            .sortWithinPartitions("group", "id").mapInPandas(_similar, "a long, b long").distinct())
+    return similar_links(materialise(alike, "alike-texts"), contents)
 
 
 def jaccard_links(sets: list[bytes], similarity: float = SIMILARITY) -> np.ndarray:
@@ -208,6 +261,85 @@ def jaccard_links(sets: list[bytes], similarity: float = SIMILARITY) -> np.ndarr
     return common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 
+def _sharing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Groups of texts that share a shingle, numbered by their members.  Rows are sorted by
+    shingle and size; a group ends where the next text is too large for a link."""
+    for rows in whole_buckets(batches, "shingle"):
+        shingle, size, ids = (rows[c].to_numpy() for c in ("shingle", "size", "id"))
+        apart = (shingle[1:] != shingle[:-1]) | (size[:-1] < SIMILARITY * size[1:] - 1e-6)
+        starts = np.flatnonzero(np.append(True, apart))
+        n = np.diff(np.append(starts, len(ids)))
+        group = np.repeat(np.add.reduceat(_mix(ids.astype(np.uint64) + _ODD), starts), n)
+        n = np.repeat(n, n)
+        yield pd.DataFrame({"group": group.astype(np.int64), "n": n, "id": ids})[n > 1]
+
+
+def sharing_texts(texts: DataFrame) -> DataFrame:
+    """``group``, its size ``n`` and ``id`` of all texts (``id``, ``size``, ``rarest``) that share
+    one of their rarest shingles.  Every two similar texts are together in a group."""
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"shingle": np.frombuffer(b"".join(batch["rarest"]), dtype=np.int64),
+                                **{c: np.repeat(batch[c].to_numpy(), batch["rarest"].str.len() // 8) for c in ("size", "id")}})
+
+    rows = texts.select("id", "size", "rarest").mapInPandas(shingles, "shingle long, size int, id long")
+    return (rows.repartition("shingle").sortWithinPartitions("shingle", "size")
+            .mapInPandas(_sharing, "group long, n long, id long").distinct())
+
+
+def possible_links(parities: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Which sets may have at least SIMILARITY, by their parity maps.
+
+    Two maps differ in no more places than the sets do in shingles, so no similar
+    pair is ruled out.  The map of a larger set is folded to the width of the smaller's."""
+    possible = np.zeros((len(sizes), len(sizes)), dtype=bool)
+    widths = np.array([len(p) for p in parities])
+    allowed = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[:, None] + sizes[None, :]) + 1e-3
+    for width in np.unique(widths):
+        # similar sets differ by less than a factor of two in size
+        at = np.flatnonzero((widths == width) | (widths == 2 * width))
+        maps = [np.frombuffer(parities[i], dtype=np.uint8).reshape(-1, width) for i in at]
+        signs = 1 - 2 * np.unpackbits(np.array([np.bitwise_xor.reduce(m) for m in maps]), axis=1).astype(np.float32)
+        differing = (8 * width - signs @ signs.T) / 2
+        own = widths[at] == width
+        possible[np.ix_(at, at)] |= (differing <= allowed[np.ix_(at, at)]) & (own[:, None] | own[None, :])
+    return possible
+
+
+def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Groups of texts in each bucket that may be similar and are not known to belong
+    together; rows are sorted by bucket."""
+    for rows in whole_buckets(batches, "path"):
+        path, ids, known, sizes = (rows[c].to_numpy() for c in ("path", "id", "known", "size"))
+        starts = np.append(np.flatnonzero(np.append(True, path[1:] != path[:-1])), len(path))
+        first = np.arange(len(path))
+        for start, end in zip(starts[:-1], starts[1:]):
+            linked = possible_links(list(rows["parity"][start:end]), sizes[start:end])
+            linked &= known[start:end, None] != known[None, start:end]
+            first[start:end] = start + spanning_labels(linked)
+        number = np.zeros(len(path), dtype=np.uint64)
+        np.add.at(number, first, _mix(ids.astype(np.uint64) + _ODD))
+        goes = np.bincount(first, minlength=len(path))[first] > 1
+        yield pd.DataFrame({"group": number[first][goes].astype(np.int64), "id": ids[goes]})
+
+
+def possible_texts(sharing: DataFrame, texts: DataFrame, groups: DataFrame, bucket: int = BUCKET) -> DataFrame:
+    """``group`` and ``id`` of texts that may be similar although ``groups`` holds them apart.
+
+    Groups of ``sharing`` texts are compared whole by their parity maps; those above
+    ``bucket`` texts are cut into blocks, and every two blocks are compared."""
+    placed = sharing.join(groups, "id", "left").withColumn("known", F.coalesce("component", "id")).drop("component")
+    placed = materialise(placed, "placed-texts")
+    several = placed.groupBy("group").agg(F.min("known").alias("least"), F.max("known").alias("most")).filter("least < most")
+    blocks = F.when(F.col("n") > bucket, F.ceil(2 * F.col("n") / bucket)).otherwise(1).cast("int")
+    dealt = placed.join(several.select("group"), "group").withColumn("blocks", blocks)
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("path"), "id", "known")
+    return (dealt.join(texts.select("id", "size", "parity"), "id").repartition("path")
+            .sortWithinPartitions("path", "id").mapInPandas(_possible, "group long, id long").distinct())
+
+
 def similar_groups(sketches: DataFrame, contents: DataFrame, target_recall: float = TARGET_RECALL) -> DataFrame:
     """``id`` and ``component`` of all texts with links.
 
@@ -237,12 +369,21 @@ def join_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     classes = materialise(worded.groupBy("class").agg(first.alias("first"), F.count(F.lit(1)).alias("weight"))
                           .withColumn("id", F.col("first._row")), "text-classes")
-    sketches = materialise(worded.select(F.col("_row").alias("id"), "sketch").join(classes.select("id"), "id"),
-                           "class-sketches")
+    size = (F.octet_length("content") / 4).cast("int").alias("size")
+    chosen = materialise(worded.select(F.col("_row").alias("id"), size, "sketch", "rarest", "parity")
+                         .join(classes.select("id"), "id"), "class-sketches")
+    sharing = materialise(sharing_texts(chosen), "sharing-texts")
     contents = worded.select(F.col("_row").alias("id"), "content")
+    # comparing all texts of a large group is dear, so what belongs together is found first
+    crowded = sharing.filter(F.col("n") > BUCKET).select("id").distinct()
+    sketches = materialise(chosen.select("id", "sketch").join(crowded, "id"), "crowded-sketches")
+    groups = similar_groups(sketches, contents, target_recall)
+    possible = materialise(possible_texts(sharing, chosen, groups), "possible-texts")
+    near = possible.select("id").union(groups.select("id")).distinct()
+    contents = materialise(contents.join(near, "id"), "near-contents")
+    groups = components(similar_links(possible, contents).union(groups.select("id", "component")))
     # stored first: Spark then knows their size, and moves the sets of all texts only if they are many
-    grouped = materialise(similar_groups(sketches, contents, target_recall).join(classes.select("id", "weight"), "id"),
-                          "similar-texts")
+    grouped = materialise(groups.join(classes.select("id", "weight"), "id"), "similar-texts")
     members = grouped.join(contents, "id").select("component", "id", "weight", "content")
     exact = materialise(exact_links(members, jaccard_links), "exact-links")
     counts = exact.groupBy("id").agg(F.sum("links").alias("links"))

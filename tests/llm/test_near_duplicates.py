@@ -58,6 +58,30 @@ def test_rounds_go_on_while_groups_merge_and_use_all_links(spark, monkeypatch):
     assert found == {**dict.fromkeys(range(1000), 0), 2000: 2000, 2001: 2000, 3000: 3000, 3001: 3000}
 
 
+def test_links_that_no_sampled_run_finds_are_not_missed(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "sampled_links", lambda sketches, contents, groups, first_run: spark.createDataFrame(
+        [], "a long, b long"))
+    rng = random.Random(3)
+    docs = []
+    for _ in range(150):  # the ends differ: two of 12 words leave a similarity of just 0.8, one of 13 words less
+        common = [f"w{rng.randrange(3000)}" for _ in range(100)]
+        docs += [" ".join([*common, *(f"n{rng.random()}" for _ in range(more))]) for more in (4, 12, 12, 13)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in docs]
+    linked = [(a, b) for a in range(600) for b in range(a - a % 4, a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    found = ngram_join.join_near_duplicates(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert 300 < len(linked) < 900
+    assert {r.doc_id: r.n_links for r in found} == {i: sum(i in pair for pair in linked) for i in range(600)}
+
+
+def test_parity_maps_rule_out_no_similar_set():
+    rng = np.random.default_rng(4)
+    for size in (1, 7, 60, 64, 66, 500):
+        whole = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+        sets = [np.unique(s) for s in (whole, whole[:int(np.ceil(0.8 * size))], rng.integers(0, 2 ** 63, size, dtype=np.uint64))]
+        possible = ngram_join.possible_links([ngram_join.parity_map(s).tobytes() for s in sets], np.array([len(s) for s in sets]))
+        assert possible[0, 1] and possible[1, 0] and (size < 60 or not possible[0, 2])
+
+
 def test_texts_of_one_template_form_no_group(spark):
     rng = random.Random(5)
     template = [f"t{i}" for i in range(160)]
