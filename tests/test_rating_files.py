@@ -99,6 +99,25 @@ def test_pair_sums_visit_common_ratings_in_pieces(monkeypatch):
             assert found[:, a, b].tolist() == [len(x), x.sum(), y.sum(), x @ y, x @ x, y @ y]
 
 
+def test_pairs_without_a_common_item_take_no_place(monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS", 1000)
+    users = pd.DataFrame({"items": [np.array([i, i + 1]) for i in range(300)], "values": [np.array([1.0, 2.0])] * 300})
+    found = {}
+    for low, cells, sums in neighbours._common_sums(users, users):
+        found.update(zip((cells + low * 300).tolist(), zip(*(s.tolist() for s in sums))))
+    assert len(found) == 300 + 2 * 299  # each user, and those next to each other
+    assert found[300] == (1, 1, 2, 2, 1, 4) and found[301] == (2, 3, 3, 5, 5, 5)
+
+
+def test_ratings_of_a_neighbour_are_sent_once_to_many_users(spark):
+    ratings = spark.range(100).selectExpr("id user_id", "explode(sequence(200, 209)) movie_id", "1D rating").filter(
+        "user_id < 2 OR movie_id = 200")
+    near = spark.range(2, 100).selectExpr("id user_id", "explode(array(0L, 1L)) neighbour_id", "0.5D sim")
+    found = recommend.user_cf_recommend(ratings, near, n=9)
+    assert found.count() == 98 * 9
+    assert "collect_list(struct(_u" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_user_recommendations_leave_out_own_ratings(spark):
     ratings = spark.createDataFrame([(1, 10, 5.0), (2, 10, 4.0), (2, 11, 2.0), (3, 11, 4.0), (3, 12, 1.0), (3, 10, 1.0)],
                                     "user_id long, movie_id long, rating double")
